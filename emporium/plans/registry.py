@@ -6,10 +6,18 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.plans import models
+import inspect
+
+from emporium.plans import checks, models, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
 JOBS: dict[str, Job] = {
     **{name: getattr(models, name) for name in models.ALL_MODELS},
+    **{
+        name: fn
+        for module in (reports, checks)
+        for name, fn in inspect.getmembers(module, inspect.isfunction)
+        if fn.__module__ == module.__name__ and not name.startswith("_")
+    },
 }
