@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import inspect
 
-from emporium.plans import checks, models, reports
+from emporium.plans import checks, learning, models, reports
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -16,7 +16,7 @@ JOBS: dict[str, Job] = {
     **{name: getattr(models, name) for name in models.ALL_MODELS},
     **{
         name: fn
-        for module in (reports, checks)
+        for module in (reports, checks, learning)
         for name, fn in inspect.getmembers(module, inspect.isfunction)
         if fn.__module__ == module.__name__ and not name.startswith("_")
     },
