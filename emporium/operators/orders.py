@@ -7,7 +7,7 @@ anything is joined, so repeated rows never multiply measures.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.functions import non_null_count, year_month
@@ -43,25 +43,32 @@ def order_persons(staged_orders: DataFrame, staged_customers: DataFrame) -> Data
     )
 
 
-def latest_versions(raw_orders: DataFrame) -> DataFrame:
-    """One current row per order from an extract with repeats and earlier versions.
+def version_rank(raw_orders: DataFrame) -> Column:
+    """The struct whose maximum marks an order's current version.
 
-    The current row has the most non-NULL milestone timestamps; ties go to the
-    greatest status (byte order), then the greatest customer_id (NULL lowest),
-    then the greatest remaining values, which makes the choice total and
-    independent of row order. The choice is one ``max`` over a struct per
-    order, so it aggregates partially in every task instead of sorting groups.
+    Most non-NULL milestone timestamps first, then the greatest status (byte
+    order), then the greatest customer_id (NULL lowest), then the greatest
+    remaining values, which makes the choice total and independent of row
+    order.
     """
     rest = [c for c in raw_orders.columns if c not in ("order_id", "order_status", "customer_id")]
-    ranked = F.struct(
-        non_null_count(*ORDER_TIMESTAMPS).alias("_filled"),
+    return F.struct(
+        non_null_count(*ORDER_TIMESTAMPS).alias("filled"),
         F.col("order_status").alias("order_status"),
         F.col("customer_id").alias("customer_id"),
         *[F.col(c).alias(c) for c in rest],
     )
+
+
+def latest_versions(raw_orders: DataFrame) -> DataFrame:
+    """One current row per non-NULL order_id from an extract with repeats and versions.
+
+    The choice is one ``max`` over a struct per order, so it aggregates
+    partially in every task instead of sorting whole groups.
+    """
     best = (
         raw_orders.where(F.col("order_id").isNotNull())
         .groupBy("order_id")
-        .agg(F.max(ranked).alias("_best"))
+        .agg(F.max(F.struct(version_rank(raw_orders).alias("r"), F.struct(*raw_orders.columns).alias("row"))).alias("_best"))
     )
-    return best.select("order_id", *[F.col(f"_best.{c}").alias(c) for c in raw_orders.columns if c != "order_id"]).select(*raw_orders.columns)
+    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in raw_orders.columns])

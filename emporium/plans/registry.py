@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 import inspect
 
-from emporium.plans import checks, learning, models, reports
+from emporium.plans import checks, learning, models, reports, versions, warehouse
 
 Job = Callable[[SparkSession, str], DataFrame]
 
@@ -20,4 +20,8 @@ JOBS: dict[str, Job] = {
         for name, fn in inspect.getmembers(module, inspect.isfunction)
         if fn.__module__ == module.__name__ and not name.startswith("_")
     },
+    "order_status_history": versions.order_status_history,
+    "build_warehouse_models": warehouse.build_warehouse_models,
+    "run_data_tests": warehouse.run_data_tests,
+    "publish_documented_models": warehouse.publish_documented_models,
 }

@@ -108,3 +108,27 @@ def table_comment(spark: SparkSession, name: str) -> str | None:
         if (row[0] or "").strip() == "Comment":
             return row[1]
     return None
+
+
+def fresh_table(spark: SparkSession, name: str) -> DataFrame:
+    """Table ``name`` as the catalog holds it now.
+
+    A streaming micro-batch runs in its own session; this drops what the
+    caller's session cached about the table before reading it.
+    """
+    spark.catalog.refreshTable(name)
+    return spark.table(name)
+
+
+def upsert_table(updates: DataFrame, name: str, keys: list[str], *, root: str | None = None) -> DataFrame:
+    """Replace the rows of table ``name`` whose ``keys`` occur in ``updates``; insert the others.
+
+    The merged result is written as a new table version, so the switch is
+    atomic and reapplying the same updates leaves the same rows.
+    """
+    spark = updates.sparkSession
+    if not spark.catalog.tableExists(name):
+        return replace_table(updates, name, root=root)
+    current = fresh_table(spark, name)
+    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
+    return replace_table(kept.unionByName(updates), name, root=root)
