@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pandas as pd
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -601,3 +603,57 @@ def payment_mix_monthly(staged_payments: DataFrame, staged_orders: DataFrame) ->
         "value_share",
         F.when(month_total != 0, F.col("amount_total").cast("double") / month_total.cast("double")),
     )
+
+
+# Apostrophe characters that separate words in city names.
+APOSTROPHES = ("'", "’", "ʼ")
+
+# Distinct city spellings are few (bounded by the country's place names), so
+# their canonical forms are computed once per spelling and broadcast back.
+MAX_SPELLINGS = 2_000_000
+
+
+def canonical_city(names: Column) -> Column:
+    """NFKD without combining marks, lower case, apostrophes as spaces, blanks trimmed and collapsed.
+
+    Spark SQL has no Unicode decomposition, so this is an Arrow-batched pandas
+    UDF. The function is built here so it ships to Python workers by value.
+    """
+    apostrophes = APOSTROPHES
+
+    def canonical(batch: pd.Series) -> pd.Series:
+        import unicodedata
+
+        def one(text: str) -> str:
+            decomposed = unicodedata.normalize("NFKD", text)
+            kept = "".join(ch for ch in decomposed if not unicodedata.combining(ch)).lower()
+            for mark in apostrophes:
+                kept = kept.replace(mark, " ")
+            return " ".join(kept.split())
+
+        return batch.map(one, na_action="ignore")
+
+    return F.pandas_udf(canonical, "string")(names)
+
+
+def city_name_normalization(staged_geolocation: DataFrame) -> DataFrame:
+    """Spelling variants and rows per (zip prefix, canonical city name).
+
+    Rows are first reduced to one per (zip, spelling); only the distinct
+    spellings pass through Python, then rejoin the reduced rows.
+    """
+    per_spelling = staged_geolocation.groupBy(
+        "geolocation_zip_code_prefix", F.col("geolocation_city").alias("city")
+    ).agg(F.count(F.lit(1)).alias("_rows"))
+    spellings = per_spelling.select("city").where(F.col("city").isNotNull()).distinct()
+    canon = broadcast_if_bounded(
+        spellings.select("city", canonical_city(F.col("city")).alias("canonical_city")), MAX_SPELLINGS
+    )
+    return (
+        per_spelling.join(canon, "city", "left")
+        .groupBy("geolocation_zip_code_prefix", "canonical_city")
+        .agg(
+            F.count("city").cast("bigint").alias("variants"),
+            F.sum("_rows").cast("bigint").alias("row_count"),
+        )
+    )

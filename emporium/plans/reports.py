@@ -175,3 +175,8 @@ def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Payment rows, amounts and value share by type and month."""
     m = _models(spark, source_dir)
     return reports.payment_mix_monthly(m.stg_order_payments, m.stg_orders)
+
+
+def city_name_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
+    """City spelling variants per zip prefix reconciled to one canonical name."""
+    return reports.city_name_normalization(_models(spark, source_dir).stg_geolocation)
