@@ -10,12 +10,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.operators import intermediate, marts, quality, staging
 from emporium.plans.models import (
-    DEFAULT_BASE, INTERMEDIATE_MODELS, LAYER_OF, MART_MODELS, MODEL_DESCRIPTIONS, STAGING_MODELS,
+    DEFAULT_BASE, INTERMEDIATE_MODELS, LAYER_OF, MART_MODELS, MODEL_DESCRIPTIONS, STAGING_MODELS, ModelSet,
 )
 from emporium.schemas import RAW_TABLES
 from emporium.session import configure
@@ -98,11 +100,16 @@ def build_models(spark: SparkSession, base: str = DEFAULT_BASE, root: str | None
     """
     configure(spark)
     wh = Warehouse(spark, base, root)
-    report = []
-    for model in STAGING_MODELS + INTERMEDIATE_MODELS:
+    views = STAGING_MODELS + INTERMEDIATE_MODELS
+    for model in views:
         publish_view(spark, f"{wh.database(model)}.{model}", wh.view_text(model),
                      comment=MODEL_DESCRIPTIONS.get(model))
-        report.append((model, wh.database(model), "view", wh.table(model).count()))
+    # One job counts every view; Spark reuses the scans the views share.
+    counts = reduce(DataFrame.unionByName, [
+        wh.table(m).agg(F.count(F.lit(1)).alias("n")).select(F.lit(m).alias("model"), "n") for m in views
+    ])
+    counted = {r["model"]: r["n"] for r in counts.collect()}
+    report = [(m, wh.database(m), "view", counted[m]) for m in views]
     marts_db = layer_database(base, "marts")
 
     def publish(model: str, df: DataFrame) -> DataFrame:
@@ -174,12 +181,17 @@ def build_warehouse_models(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_data_tests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Publish the models and report the seventeen declared checks."""
-    register_raw_tables(spark, source_dir)
-    build_models(spark)
-    return run_checks(spark, fail_on_error=False).select(
-        "model", "column_name", "check_name", "failures", "passed"
-    )
+    """Report the seventeen declared checks on the models built from ``source_dir``.
+
+    The checks run on the model definitions in one job and the report is
+    written to ``ecommerce_marts.data_test_results``.
+    """
+    models = ModelSet.open(spark, source_dir)
+    needed = {c.model for c in quality.DECLARED_CHECKS} | {
+        c.parent_model for c in quality.DECLARED_CHECKS if c.parent_model
+    }
+    report = quality.check_report(quality.DECLARED_CHECKS, {m: models.model(m) for m in needed})
+    return replace_table(report, f"{layer_database(DEFAULT_BASE, 'marts')}.data_test_results")
 
 
 def publish_documented_models(spark: SparkSession, source_dir: str) -> DataFrame:
