@@ -37,20 +37,20 @@ def test_declared_schema_skips_header(spark, scratch_dir):
 
 
 def test_table_names_from_files():
-    assert files.table_name_for("/x/olist_order_items_dataset.csv", "olist_", "_dataset") == "order_items"
-    assert files.table_name_for("/x/extra.csv", "olist_", "_dataset") == "extra"
-    assert files.table_name_for("/x/raw_sellers.csv", "olist_", "_dataset") == "raw_sellers"
+    assert files.table_name_for("/x/shop_order_items_export.csv", "shop_", "_export") == "order_items"
+    assert files.table_name_for("/x/extra.csv", "shop_", "_export") == "extra"
+    assert files.table_name_for("/x/raw_sellers.csv", "shop_", "_export") == "raw_sellers"
 
 
 def test_folder_ingest_replaces_and_reports(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "in")
     os.makedirs(folder)
-    _write(os.path.join(folder, "olist_raw_product_category_translation_dataset.csv"),
+    _write(os.path.join(folder, "shop_raw_product_category_translation_export.csv"),
            "product_category_name,product_category_name_english\nlivros,books\nflores,flowers\n")
     _write(os.path.join(folder, "extra.csv"), "a,b\n1,x\n2,y\n3,z\n")
     for _ in range(2):
         report = {r["table_name"]: r["row_count"] for r in
-                  files.ingest_folder(spark, folder, "ingest_a", "olist_", "_dataset").collect()}
+                  files.ingest_folder(spark, folder, "ingest_a", "shop_", "_export").collect()}
         assert report == {"raw_product_category_translation": 2, "extra": 3}
     assert spark.table("ingest_a.raw_product_category_translation").count() == 2
     assert spark.table("ingest_a.extra").dtypes == [("a", "int"), ("b", "string")]
@@ -71,10 +71,10 @@ def test_malformed_file_keeps_previous_tables(spark, scratch_dir):
 def test_two_files_for_one_table_fail(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "in")
     os.makedirs(folder)
-    _write(os.path.join(folder, "olist_extra_dataset.csv"), "a\n1\n")
+    _write(os.path.join(folder, "shop_extra_export.csv"), "a\n1\n")
     _write(os.path.join(folder, "extra.csv"), "a\n2\n")
     with pytest.raises(ValueError):
-        files.ingest_folder(spark, folder, "ingest_c", "olist_", "_dataset")
+        files.ingest_folder(spark, folder, "ingest_c", "shop_", "_export")
 
 
 def test_append_doubles_and_replace_is_idempotent(spark, scratch_dir):
