@@ -15,35 +15,49 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from emporium.operators.reports import message_terms
+from emporium.session import computed_once
 
 
 def term_sets(texts: DataFrame, text_col: str, min_terms: int) -> DataFrame:
-    """Distinct non-NULL texts with their distinct terms, keeping those with >= ``min_terms`` terms."""
+    """Distinct non-NULL texts with their distinct terms, keeping those with >= ``min_terms`` terms.
+
+    Terms are extracted before the ``distinct``, so later expressions read
+    the aggregated column instead of re-running the regular expression.
+    """
+    extracted = texts.where(F.col(text_col).isNotNull()).select(
+        F.col(text_col).alias("text"), message_terms(F.col(text_col)).alias("_all")
+    )
     return (
-        texts.where(F.col(text_col).isNotNull()).select(F.col(text_col).alias("text")).distinct()
-        .withColumn("_all", message_terms(F.col("text")))
-        .where(F.size("_all") >= min_terms)
-        .select("text", F.array_distinct("_all").alias("terms"))
+        extracted.select("text", F.array_distinct("_all").alias("terms"), F.size("_all").alias("_n"))
+        .distinct()
+        .where(F.col("_n") >= min_terms)
+        .select("text", "terms")
     )
 
 
-def _minhash(terms: Column, i: int) -> Column:
-    return F.array_min(F.transform(terms, lambda t: F.xxhash64(F.lit(i), t)))
+def minhash_signature(terms: Column, num_hashes: int) -> Column:
+    """``num_hashes`` MinHash values of a term set, as one array expression.
+
+    Hash function i is ``xxhash64(i, term)``; one lambda over ``sequence``
+    keeps the generated code small whatever ``num_hashes`` is.
+    """
+    return F.transform(
+        F.sequence(F.lit(0), F.lit(num_hashes - 1)),
+        lambda i: F.array_min(F.transform(terms, lambda t: F.xxhash64(i, t))),
+    )
 
 
 def near_duplicate_pairs(
     sets: DataFrame, threshold: float = 0.8, num_bands: int = 20, rows_per_band: int = 5
 ) -> DataFrame:
-    """Pairs (message_a < message_b) whose exact Jaccard similarity is at least ``threshold``."""
-    bands = [
-        F.struct(
-            F.lit(b).alias("band"),
-            F.xxhash64(*[_minhash(F.col("terms"), b * rows_per_band + r) for r in range(rows_per_band)]).alias("key"),
-        )
-        for b in range(num_bands)
-    ]
-    keyed = sets.select("text", F.explode(F.array(*bands)).alias("_b")).select(
-        "text", F.col("_b.band").alias("band"), F.col("_b.key").alias("key")
+    """Pairs (message_a < message_b) whose exact Jaccard similarity is at least ``threshold``.
+    """
+    sets = computed_once(sets)
+    signed = sets.select("text", minhash_signature(F.col("terms"), num_bands * rows_per_band).alias("sig"))
+    # explode is a plan barrier: the signature is computed once per text, not once per band.
+    keyed = signed.select("text", "sig", F.explode(F.sequence(F.lit(0), F.lit(num_bands - 1))).alias("band")).select(
+        "text", "band",
+        F.xxhash64(F.slice("sig", F.col("band") * rows_per_band + 1, rows_per_band)).alias("key"),
     )
     a, b = keyed.alias("a"), keyed.alias("b")
     candidates = (

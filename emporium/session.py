@@ -50,6 +50,25 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def has_checkpoint_dir(spark: SparkSession) -> bool:
+    return bool(spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir())
+
+
+def computed_once(df):
+    """``df`` written to the shared checkpoint folder when one is set, so later reads reuse it.
+
+    This also cuts the lineage: a lost executor re-reads the checkpoint
+    instead of recomputing the inputs. Without a checkpoint folder the frame
+    is returned unchanged and recomputed where it is used.
+    """
+    spark = df.sparkSession
+    if not has_checkpoint_dir(spark):
+        return df
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    return df.checkpoint(eager=True)
+
+
 def warehouse_root(spark: SparkSession) -> str:
     """Where catalog tables are stored (``spark.sql.warehouse.dir``)."""
     root = spark.conf.get("spark.sql.warehouse.dir")
