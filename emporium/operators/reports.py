@@ -379,22 +379,28 @@ def message_terms(text: Column) -> Column:
 
 
 def review_text_terms_by_score(staged_reviews: DataFrame) -> DataFrame:
-    """Reviews containing and total occurrences of each term, per review score."""
+    """Reviews containing and total occurrences of each term, per review score.
+
+    Each distinct review contributes one review hit per distinct term and one
+    occurrence per term; both are exploded from the row's own term array, so
+    the only shuffle is keyed by (score, term) and combined in every task
+    before it moves. Message text never travels with the terms.
+    """
     reviews = (
         staged_reviews.where(F.col("review_score").isNotNull() & F.col("review_comment_message").isNotNull())
         .select("review_id", "order_id", "review_score", "review_comment_message").distinct()
+        .select("review_score", message_terms(F.col("review_comment_message")).alias("_terms"))
     )
-    per_review = (
-        reviews.select(
-            "review_id", "order_id", "review_score", "review_comment_message",
-            F.explode(message_terms(F.col("review_comment_message"))).alias("term"),
-        )
-        .groupBy("review_id", "order_id", "review_score", "review_comment_message", "term")
-        .agg(F.count(F.lit(1)).alias("_n"))
+    hits = reviews.select(
+        "review_score", F.explode(F.array_distinct("_terms")).alias("term"),
+        F.lit(1).alias("_review"), F.lit(0).alias("_occurrence"),
+    )
+    occurrences = reviews.select(
+        "review_score", F.explode("_terms").alias("term"), F.lit(0).alias("_review"), F.lit(1).alias("_occurrence"),
     )
-    return per_review.groupBy("review_score", "term").agg(
-        F.count(F.lit(1)).cast("bigint").alias("reviews"),
-        F.sum("_n").cast("bigint").alias("occurrences"),
+    return hits.unionByName(occurrences).groupBy("review_score", "term").agg(
+        F.sum("_review").cast("bigint").alias("reviews"),
+        F.sum("_occurrence").cast("bigint").alias("occurrences"),
     )
 
 
