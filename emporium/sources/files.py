@@ -10,6 +10,7 @@ because ``count()`` alone does not parse the columns.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -110,6 +111,7 @@ def ingest_folder(
     suffix: str = "",
     schemas: dict[str, T.StructType] | None = None,
     root: str | None = None,
+    parallel_files: int = 8,
 ) -> DataFrame:
     """Load every ``*.csv`` directly in ``folder`` into its own replaced table.
 
@@ -127,11 +129,17 @@ def ingest_folder(
         if table in targets:
             raise ValueError(f"files {file_name(targets[table])!r} and {file_name(f)!r} both load table {table!r}")
         targets[table] = f
-    staged: list[LoadedTable] = []
-    for table, f in targets.items():
+
+    def stage(item: tuple[str, str]) -> LoadedTable:
+        table, f = item
         df = read_csv_declared(spark, f, schemas[table]) if table in schemas else read_csv_inferred(spark, f)
         path, rows = stage_csv(df, table, database, root)
-        staged.append(LoadedTable(table, path, rows))
+        return LoadedTable(table, path, rows)
+
+    # A multi-line CSV file is read by one task, so files are staged as
+    # concurrent Spark jobs to keep every core busy.
+    with ThreadPoolExecutor(max_workers=max(1, min(parallel_files, len(targets)))) as pool:
+        staged = list(pool.map(stage, targets.items()))
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for loaded in staged:
         point_table(spark, f"{database}.{loaded.table_name}", loaded.path)
