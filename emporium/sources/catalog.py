@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from emporium.session import warehouse_root
 
@@ -132,3 +134,18 @@ def upsert_table(updates: DataFrame, name: str, keys: list[str], *, root: str |
     current = fresh_table(spark, name)
     kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
     return replace_table(kept.unionByName(updates), name, root=root)
+
+
+def scan_source(spark: SparkSession, database: str, name: str) -> DataFrame:
+    """One raw table of a source database, as registered in the catalog."""
+    return spark.table(f"`{database}`.`{name}`")
+
+
+def table_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
+    """(table_name, row_count) of each catalog table, computed in one job."""
+    parts = [
+        spark.table(n).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
+        .select(F.lit(n).alias("table_name"), "row_count")
+        for n in names
+    ]
+    return reduce(DataFrame.unionByName, parts)
