@@ -72,18 +72,26 @@ def measure_versions(chosen: DataFrame, children: OrderChildren) -> DataFrame:
     )
 
 
-def merge_batch(target: DataFrame | None, raw_batch: DataFrame, children: OrderChildren) -> DataFrame:
-    """The target after merging one raw batch: per order, the higher-ranked version wins."""
-    incoming = measure_versions(latest_versions(raw_batch), children)
-    if target is None:
-        return incoming
-    combined = target.select(*incoming.columns).unionByName(incoming)
+def incoming_versions(raw_batch: DataFrame, children: OrderChildren) -> DataFrame:
+    """The batch's current version of each order, measured, with its ``_rank``."""
+    return measure_versions(latest_versions(raw_batch), children)
+
+
+def keep_higher_version(current: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Per order, the row whose ``_rank`` is highest among stored and incoming rows."""
+    combined = current.select(*incoming.columns).unionByName(incoming)
     best = combined.groupBy("order_id").agg(
         F.max(F.struct(F.col("_rank").alias("_r"), F.struct(*incoming.columns).alias("row"))).alias("_best")
     )
     return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in incoming.columns])
 
 
+def merge_batch(target: DataFrame | None, raw_batch: DataFrame, children: OrderChildren) -> DataFrame:
+    """The target after merging one raw batch: per order, the higher-ranked version wins."""
+    incoming = incoming_versions(raw_batch, children)
+    return incoming if target is None else keep_higher_version(target, incoming)
+
+
 def status_observations(raw_orders: DataFrame) -> DataFrame:
     """Distinct (order_id, order_status, observed_at) seen in an extract.
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import versions
 from emporium.operators.versions import MERGED_COLUMNS, OrderChildren
 from emporium.plans.models import DEFAULT_BASE, ModelSet
-from emporium.sources.catalog import fresh_table, replace_table
+from emporium.sources.catalog import fresh_table, upsert_bucketed
 from emporium.sources.raw import RawTables
 
 
@@ -31,13 +31,16 @@ def merge_order_batches(
 ) -> DataFrame:
     """Merge raw order batches one after another into the order fact table ``target``.
 
-    Each merge is written as a new table version before the next starts, so a
-    stop between batches loses nothing and rerunning a batch changes nothing.
+    Each merge rewrites only the order-id hash buckets the batch touches and
+    re-points those partitions when written, so a stop between batches loses
+    nothing and rerunning a batch changes nothing.
     """
     for batch in batches:
-        current = fresh_table(spark, target) if spark.catalog.tableExists(target) else None
-        replace_table(versions.merge_batch(current, batch, children), target)
-    return spark.table(target).select(*MERGED_COLUMNS)
+        upsert_bucketed(
+            versions.incoming_versions(batch, children), target, ["order_id"],
+            resolve=versions.keep_higher_version,
+        )
+    return fresh_table(spark, target).select(*MERGED_COLUMNS)
 
 
 def merged_orders_table(base: str = DEFAULT_BASE) -> str:

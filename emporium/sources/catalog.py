@@ -10,9 +10,10 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.session import warehouse_root
@@ -122,18 +123,55 @@ def fresh_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
-def upsert_table(updates: DataFrame, name: str, keys: list[str], *, root: str | None = None) -> DataFrame:
-    """Replace the rows of table ``name`` whose ``keys`` occur in ``updates``; insert the others.
+BUCKET_COLUMN = "merge_bucket"
 
-    The merged result is written as a new table version, so the switch is
-    atomic and reapplying the same updates leaves the same rows.
+
+def key_bucket(keys: list[str], buckets: int) -> Column:
+    """The hash bucket of a row's key columns, 0 .. buckets-1."""
+    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+
+
+def upsert_bucketed(
+    updates: DataFrame,
+    name: str,
+    keys: list[str],
+    *,
+    buckets: int = 64,
+    resolve: Callable[[DataFrame, DataFrame], DataFrame] | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Merge ``updates`` into table ``name``, rewriting only the hash buckets they touch.
+
+    The table is partitioned by a hash bucket of ``keys``. Rows of the
+    touched buckets are read (partition pruning), merged with the updates by
+    ``resolve(current, updates)`` (default: updates replace rows with equal
+    keys), written to a new folder, and each touched partition is re-pointed
+    there; untouched buckets are neither read nor written. Reapplying the
+    same updates leaves the same rows.
     """
     spark = updates.sparkSession
+    updates = updates.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
+    version = f"{table_location(spark, name, root)}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    database, _ = _split(name)
     if not spark.catalog.tableExists(name):
-        return replace_table(updates, name, root=root)
-    current = fresh_table(spark, name)
-    kept = current.join(updates.select(*keys).distinct(), keys, "left_anti")
-    return replace_table(kept.unionByName(updates), name, root=root)
+        updates.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(version)
+        ensure_database(spark, database)
+        point_table(spark, name, version)
+        spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
+        return fresh_table(spark, name)
+    touched = sorted(r[0] for r in updates.select(BUCKET_COLUMN).distinct().collect())
+    current = fresh_table(spark, name).where(F.col(BUCKET_COLUMN).isin(touched))
+    if resolve is None:
+        merged = current.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
+    else:
+        merged = resolve(current, updates)
+    merged.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(version)
+    for bucket in touched:
+        spec = f"PARTITION ({BUCKET_COLUMN}={bucket})"
+        location = f"{version}/{BUCKET_COLUMN}={bucket}"
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION '{location}'")
+    return fresh_table(spark, name)
 
 
 def scan_source(spark: SparkSession, database: str, name: str) -> DataFrame:

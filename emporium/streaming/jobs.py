@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.storagelevel import StorageLevel
 
-from emporium.operators.versions import OrderChildren, merge_batch
+from emporium.operators.versions import OrderChildren, incoming_versions, keep_higher_version
 from emporium.schemas import RAW_SCHEMAS
 from emporium.session import configure
-from emporium.sources.catalog import fresh_table, replace_table, upsert_table
+from emporium.sources.catalog import BUCKET_COLUMN, fresh_table, upsert_bucketed
 from emporium.sources.files import CSV_OPTIONS
 
 # State of deduplication and aggregation lives in RocksDB on executor disks
@@ -31,7 +31,7 @@ def _upsert_once(batch: DataFrame, target: str, keys: list[str]) -> None:
     """
     kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        upsert_table(kept, target, keys)
+        upsert_bucketed(kept, target, keys)
     finally:
         kept.unpersist()
 
@@ -58,22 +58,22 @@ def stream_orders_into_fact(
 ) -> DataFrame:
     """Upsert every micro-batch of raw orders into the order fact table ``target``.
 
-    Each batch is merged with the version rule of :mod:`emporium.operators.versions`
-    and written as a new table version, so a replayed batch is a no-op.
+    Each batch is merged with the version rule of :mod:`emporium.operators.versions`;
+    only the order-id buckets the batch touches are rewritten, and a replayed
+    batch is a no-op.
     """
     _prepare(spark)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
         kept = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            current = fresh_table(session, target) if session.catalog.tableExists(target) else None
-            replace_table(merge_batch(current, kept, children), target)
+            upsert_bucketed(incoming_versions(kept, children), target, ["order_id"],
+                            resolve=keep_higher_version)
         finally:
             kept.unpersist()
 
     _run(order_stream(spark, folder, files_per_batch).writeStream.foreachBatch(apply), checkpoint)
-    return fresh_table(spark, target)
+    return fresh_table(spark, target).drop(BUCKET_COLUMN, "_rank")
 
 
 def stream_hourly_order_counts(
@@ -100,7 +100,7 @@ def stream_hourly_order_counts(
         _upsert_once(batch, target, ["window_start"])
 
     _run(counts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    return fresh_table(spark, target)
+    return fresh_table(spark, target).drop(BUCKET_COLUMN)
 
 
 def stream_low_score_alerts(
@@ -127,7 +127,7 @@ def stream_low_score_alerts(
         _upsert_once(batch, target, ["review_id", "order_id"])
 
     _run(alerts.writeStream.outputMode("update").foreachBatch(apply), checkpoint)
-    return fresh_table(spark, target)
+    return fresh_table(spark, target).drop(BUCKET_COLUMN)
 
 
 def land_csv_files(
