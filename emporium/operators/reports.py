@@ -663,3 +663,41 @@ def city_name_normalization(staged_geolocation: DataFrame) -> DataFrame:
             F.sum("_rows").cast("bigint").alias("row_count"),
         )
     )
+
+
+def review_response_time(staged_reviews: DataFrame) -> DataFrame:
+    """Answered reviews, mean and longest whole hours to answer, per creation month and score."""
+    answered = (
+        staged_reviews.where(F.col("review_answer_ts").isNotNull() & F.col("review_creation_ts").isNotNull())
+        .select("review_id", "order_id", "review_score", "review_creation_ts", "review_answer_ts").distinct()
+        .withColumn("_hours", whole_hours("review_creation_ts", "review_answer_ts"))
+    )
+    return answered.groupBy(year_month("review_creation_ts").alias("year_month"), "review_score").agg(
+        F.count(F.lit(1)).cast("bigint").alias("reviews"),
+        F.avg("_hours").cast("double").alias("avg_hours_to_answer"),
+        F.max("_hours").cast("bigint").alias("max_hours_to_answer"),
+    )
+
+
+def seller_delivery_performance(staged_items: DataFrame, orders_enriched: DataFrame) -> DataFrame:
+    """Per seller: delivered orders, mean days against the estimate, late orders and their share.
+
+    Each (seller, order) pair counts once however many lines it has; the
+    distinct counts aggregate on (seller, order) first, so the dominant
+    seller is spread over many tasks.
+    """
+    delivered = (
+        delivered_orders(orders_enriched)
+        .select("order_id", "days_delivery_vs_estimate").distinct()
+    )
+    pairs = staged_items.select("seller_id", "order_id").distinct().join(delivered, "order_id")
+    late = F.when(F.col("days_delivery_vs_estimate") > 0, F.col("order_id"))
+    return (
+        pairs.groupBy("seller_id")
+        .agg(
+            F.count_distinct("order_id").cast("bigint").alias("delivered_orders"),
+            F.avg("days_delivery_vs_estimate").cast("double").alias("avg_days_vs_estimate"),
+            F.count_distinct(late).cast("bigint").alias("late_orders"),
+        )
+        .withColumn("late_share", (F.col("late_orders") / F.col("delivered_orders")).cast("double"))
+    )

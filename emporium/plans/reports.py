@@ -180,3 +180,14 @@ def payment_mix_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
 def city_name_normalization(spark: SparkSession, source_dir: str) -> DataFrame:
     """City spelling variants per zip prefix reconciled to one canonical name."""
     return reports.city_name_normalization(_models(spark, source_dir).stg_geolocation)
+
+
+def review_response_time(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long answers to reviews take, per creation month and review score."""
+    return reports.review_response_time(_models(spark, source_dir).stg_order_reviews)
+
+
+def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Delivered orders and lateness against the estimate per seller."""
+    m = _models(spark, source_dir)
+    return reports.seller_delivery_performance(m.stg_order_items, m.int_orders_enriched)
