@@ -82,10 +82,12 @@ def previous_in_sequence(
 def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 
-    The frame is persisted first so the check does not compute it twice;
-    beyond the bound it is returned as is and joins shuffle normally.
+    The frame is persisted for the check so a small frame is computed once;
+    beyond the bound the cached copy is released, the frame is returned
+    unhinted and joins shuffle normally (with adaptive skew splitting).
     """
     kept = df.persist(StorageLevel.MEMORY_AND_DISK)
     if kept.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(kept)
-    return kept
+    kept.unpersist()
+    return df
