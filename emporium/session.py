@@ -7,9 +7,6 @@ adaptive execution features the plans are designed around.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings that change results: UTC dates and durations, strict casts.
@@ -75,8 +72,3 @@ def warehouse_root(spark: SparkSession) -> str:
     if root.startswith("file:"):
         root = root[len("file:"):]
     return root.rstrip("/")
-
-
-def scratch_path(spark: SparkSession, *parts: str) -> str:
-    """A fresh, unique folder name below the checkpoint root."""
-    return os.path.join(checkpoint_root(spark), *parts, uuid.uuid4().hex)
