@@ -61,3 +61,38 @@ def test_previous_in_sequence_matches_lag(spark):
     w = Window.partitionBy("p").orderBy("t", "o")
     expected = df.withColumn("previous_o", F.lag("o").over(w)).withColumn("previous_t", F.lag("t").over(w))
     assert sorted(got.collect()) == sorted(expected.select(*got.columns).collect())
+
+
+def test_broadcast_only_within_bound(spark):
+    from emporium.operators.patterns import broadcast_if_bounded
+
+    small = spark.range(5).withColumnRenamed("id", "k")
+    big = spark.range(50).withColumnRenamed("id", "k")
+    facts = spark.range(1000).select((F.col("id") % 50).alias("k"))
+    hinted = facts.join(broadcast_if_bounded(small, 10), "k")
+    assert "BroadcastHashJoin" in _plan(hinted) and hinted.count() == 100
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = facts.join(broadcast_if_bounded(big, 10), "k")
+        assert "BroadcastHashJoin" not in _plan(plain) and plain.count() == 1000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_city_spellings_collapse(spark):
+    from emporium.operators.reports import city_name_normalization
+
+    # Made-up spellings of two places, with odd case, accents, blanks and apostrophes.
+    rows = [
+        (1000, -23.5, -46.6, "São Paulo ", "SP"),
+        (1000, -23.5, -46.6, "SAO PAULO", "SP"),
+        (1000, -23.5, -46.6, "sao  paulo", "SP"),
+        (1000, -23.5, -46.6, "sao paulo", "SP"),
+        (2000, -22.9, -43.2, "Pau D'Alho", "PE"),
+        (2000, -22.9, -43.2, "pau d’alho", "PE"),
+        (2000, -22.9, -43.2, "PAU D ALHO", "PE"),
+    ]
+    df = spark.createDataFrame(rows, "geolocation_zip_code_prefix long, geolocation_lat double, "
+                                     "geolocation_lng double, geolocation_city string, geolocation_state string")
+    got = {(r[0], r[1]): (r[2], r[3]) for r in city_name_normalization(df).collect()}
+    assert got == {(1000, "sao paulo"): (4, 4), (2000, "pau d alho"): (3, 3)}
