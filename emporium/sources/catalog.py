@@ -8,6 +8,7 @@ deletes the old files before the new ones exist).
 
 from __future__ import annotations
 
+import os
 import time
 import uuid
 from collections.abc import Callable
@@ -72,8 +73,16 @@ def replace_table(
     return spark.table(name)
 
 
+def qualified_path(path: str) -> str:
+    """``path`` made absolute when it is a relative local path without a scheme."""
+    if "://" in path or path.startswith("/") or ":" in path.split("/")[0]:
+        return path
+    return os.path.abspath(path)
+
+
 def point_table(spark: SparkSession, name: str, path: str, *, comment: str | None = None) -> None:
     """(Re)register ``name`` as an external Parquet table over ``path``."""
+    path = qualified_path(path)
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
     spark.catalog.createTable(name, path=path, source="parquet", description=comment)
 
