@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.operators import versions
 from emporium.operators.versions import MERGED_COLUMNS, OrderChildren
 from emporium.plans.models import DEFAULT_BASE, ModelSet
-from emporium.sources.catalog import fresh_table, upsert_bucketed
+from emporium.sources.catalog import BUCKET_COLUMN, fresh_table, upsert_bucketed
 from emporium.sources.raw import RawTables
 
 
@@ -45,3 +45,17 @@ def merge_order_batches(
 
 def merged_orders_table(base: str = DEFAULT_BASE) -> str:
     return f"{base}_marts.fct_orders_merged"
+
+
+def update_status_history(spark: SparkSession, extract: DataFrame, table: str) -> DataFrame:
+    """Add one raw extract's status observations to ``table`` and return the status periods.
+
+    Observations are keyed by (order_id, order_status, observed_at), so a
+    repeated extract adds nothing; only the hash buckets of the extract's
+    orders are rewritten. Periods are derived from all observations kept.
+    """
+    upsert_bucketed(
+        versions.status_observations(extract), table, ["order_id", "order_status", "observed_at"]
+    )
+    kept = fresh_table(spark, table).drop(BUCKET_COLUMN)
+    return versions.status_history(kept)

@@ -134,3 +134,17 @@ def test_csv_landing_exactly_once(spark, scratch_dir, sf001):
     out = streams.land_csv_files(spark, landing, sink, ck, schema)
     assert out.count() == items.count()
     assert out.exceptAll(items).count() == 0 and items.exceptAll(out).count() == 0
+
+
+def test_status_history_kept_across_extracts(spark):
+    from emporium.plans.versions import update_status_history
+
+    first = spark.createDataFrame([SHIPPED_O1] + ROWS["raw_orders"][1:], RAW_SCHEMAS["raw_orders"])
+    second = spark.createDataFrame(ROWS["raw_orders"], RAW_SCHEMAS["raw_orders"])
+    update_status_history(spark, first, "history_t.orders")
+    after_two = update_status_history(spark, second, "history_t.orders")
+    again = update_status_history(spark, second, "history_t.orders")
+    both = versions.status_history(versions.status_observations(first.unionByName(second)))
+    assert sorted(after_two.collect()) == sorted(both.collect()) == sorted(again.collect())
+    o1 = [r["order_status"] for r in after_two.where("order_id = 'o1'").orderBy("version").collect()]
+    assert o1 == ["shipped", "delivered"]
