@@ -49,40 +49,110 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC_TYPES)]
 
 
+def exact_quantiles(
+    values: DataFrame, fractions: list[float], buckets: int = 64, accuracy: int = 10_000
+) -> DataFrame:
+    """Exact quantiles per ``column_name`` of a long (column_name, value) frame.
+
+    Quantile q is the linear interpolation between the sorted values at
+    0-based positions floor(q*(n-1)) and ceil(q*(n-1)). Values are first
+    reduced to one row per distinct value with its count; a sketch pass cuts
+    each column into ``buckets`` value ranges; running counts are computed
+    inside each range (one bounded window per range) and shifted by the
+    counts of the ranges before it (a summary of ``buckets`` rows per
+    column). No task ever holds a whole column. Returns column_name and one
+    column ``q<i>`` per fraction.
+    """
+    counts = values.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    cuts = [i / buckets for i in range(1, buckets)]
+    # One row per column: sketch boundaries and the exact number of values.
+    summary = values.groupBy("column_name").agg(
+        F.percentile_approx("value", cuts, accuracy).alias("bounds"),
+        F.count(F.lit(1)).alias("total"),
+    )
+    placed = counts.join(F.broadcast(summary), "column_name").withColumn(
+        "bucket", F.size(F.filter("bounds", lambda b: b < F.col("value")))
+    )
+    running = Window.partitionBy("column_name", "bucket").orderBy("value").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    local = placed.withColumn("cum", F.sum("n").over(running))
+    before = Window.partitionBy("column_name").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        placed.groupBy("column_name", "bucket").agg(F.sum("n").alias("bucket_n"))
+        .withColumn("offset", F.coalesce(F.sum("bucket_n").over(before), F.lit(0)))
+        .select("column_name", "bucket", "offset")
+    )
+    ranked = local.join(F.broadcast(offsets), ["column_name", "bucket"]).select(
+        "column_name", "value",
+        (F.col("offset") + F.col("cum") - F.col("n")).alias("first_rank"),
+        (F.col("offset") + F.col("cum") - 1).alias("last_rank"),
+    )
+    targets = summary.select(
+        "column_name",
+        F.explode(F.array(*[
+            F.struct(
+                F.lit(i).alias("idx"),
+                (F.lit(q) * (F.col("total") - 1)).alias("pos"),
+            )
+            for i, q in enumerate(fractions)
+        ])).alias("t"),
+    ).select(
+        "column_name", "t.idx", "t.pos",
+        F.floor("t.pos").alias("lo"), F.ceil("t.pos").alias("hi"),
+    )
+
+    def value_at(rank_col: str, name: str) -> DataFrame:
+        hit = ranked.join(
+            F.broadcast(targets),
+            (ranked["column_name"] == targets["column_name"])
+            & (targets[rank_col] >= ranked["first_rank"]) & (targets[rank_col] <= ranked["last_rank"]),
+        )
+        return hit.select(ranked["column_name"], "idx", "pos", "lo", F.col("value").alias(name))
+
+    both = value_at("lo", "v_lo").join(value_at("hi", "v_hi"), ["column_name", "idx", "pos", "lo"])
+    interpolated = both.select(
+        "column_name", "idx",
+        (F.col("v_lo") + (F.col("pos") - F.col("lo")) * (F.col("v_hi") - F.col("v_lo"))).alias("q"),
+    )
+    return interpolated.groupBy("column_name").agg(*[
+        F.max(F.when(F.col("idx") == i, F.col("q"))).alias(f"q{i}") for i in range(len(fractions))
+    ])
+
+
 def profile_numeric(df: DataFrame, exact: bool = True, accuracy: int = 100_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max of every numeric column.
 
     Quartiles interpolate linearly between sorted values at position
-    q*(count-1). The exact form keeps one count per distinct value in each
-    aggregation buffer; ``exact=False`` uses a bounded-memory sketch instead
-    (rank error at most 1/``accuracy``), for columns with very many distinct values.
+    q*(count-1), exactly by default (:func:`exact_quantiles`), or from a
+    bounded-memory sketch with ``exact=False`` (rank error at most 1/``accuracy``).
     """
     cols = numeric_columns(df)
-    aggs = []
-    for i, c in enumerate(cols):
-        v = F.col(f"`{c}`").cast("double")
-        quartiles = (
-            F.percentile(v, [0.25, 0.5, 0.75]) if exact
-            else F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy).cast("array<double>")
-        )
-        aggs += [
-            F.count(v).alias(f"_n{i}"), F.avg(v).alias(f"_mean{i}"),
-            F.stddev_samp(v).alias(f"_std{i}"), F.min(v).alias(f"_min{i}"),
-            quartiles.alias(f"_q{i}"), F.max(v).alias(f"_max{i}"),
-        ]
-    stats = df.agg(*aggs)
     entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"_n{i}").cast("bigint").alias("count"),
-            F.col(f"_mean{i}").alias("mean"),
-            F.col(f"_std{i}").alias("std"),
-            F.col(f"_min{i}").alias("min"),
-            F.col(f"_q{i}")[0].alias("p25"),
-            F.col(f"_q{i}")[1].alias("p50"),
-            F.col(f"_q{i}")[2].alias("p75"),
-            F.col(f"_max{i}").alias("max"),
-        )
-        for i, c in enumerate(cols)
+        F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").cast("double").alias("value"))
+        for c in cols
     ]
-    return stats.select(F.inline(F.array(*entries)))
+    values = df.select(F.inline(F.array(*entries))).where(F.col("value").isNotNull())
+    stats = values.groupBy("column_name").agg(
+        F.count("value").cast("bigint").alias("count"),
+        F.avg("value").alias("mean"),
+        F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+    fractions = [0.25, 0.5, 0.75]
+    if exact:
+        quartiles = exact_quantiles(values, fractions)
+    else:
+        quartiles = values.groupBy("column_name").agg(
+            F.percentile_approx("value", fractions, accuracy).alias("_q")
+        ).select("column_name", *[F.col("_q")[i].cast("double").alias(f"q{i}") for i in range(3)])
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return (
+        names.join(stats, "column_name", "left").join(quartiles, "column_name", "left")
+        .select(
+            "column_name", F.coalesce(F.col("count"), F.lit(0)).cast("bigint").alias("count"),
+            "mean", "std", "min",
+            F.col("q0").alias("p25"), F.col("q1").alias("p50"), F.col("q2").alias("p75"), "max",
+        )
+    )

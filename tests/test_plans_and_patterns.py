@@ -96,3 +96,23 @@ def test_city_spellings_collapse(spark):
                                      "geolocation_lng double, geolocation_city string, geolocation_state string")
     got = {(r[0], r[1]): (r[2], r[3]) for r in city_name_normalization(df).collect()}
     assert got == {(1000, "sao paulo"): (4, 4), (2000, "pau d alho"): (3, 3)}
+
+
+def _interpolated(values, q):
+    values = sorted(values)
+    pos = q * (len(values) - 1)
+    lo, hi = int(pos // 1), int(-(-pos // 1))
+    return values[lo] + (pos - lo) * (values[hi] - values[lo])
+
+
+def test_exact_quantiles_match_brute_force(spark):
+    from emporium.operators.profile import exact_quantiles
+
+    skewed = [7.0] * 300 + [float(i % 97) for i in range(600)]
+    columns = {"skewed": skewed, "one": [3.5], "two": [1.0, 4.0], "ties": [2.0, 2.0, 2.0, 9.0]}
+    rows = [(name, v) for name, vals in columns.items() for v in vals]
+    df = spark.createDataFrame(rows, "column_name string, value double").repartition(5)
+    fractions = [0.25, 0.5, 0.75, 0.99]
+    got = {r["column_name"]: [r[f"q{i}"] for i in range(4)] for r in exact_quantiles(df, fractions, buckets=8).collect()}
+    for name, vals in columns.items():
+        assert got[name] == pytest.approx([_interpolated(vals, q) for q in fractions]), name
