@@ -22,7 +22,8 @@ from emporium.plans.models import (
 from emporium.schemas import RAW_TABLES
 from emporium.session import configure
 from emporium.sources.catalog import (
-    ensure_database, layer_database, point_table, publish_view, replace_table, table_comment,
+    ensure_database, layer_database, point_table, publish_view, replace_table, replace_table_counted,
+    table_comment,
 )
 from emporium.sources.files import ingest_folder
 
@@ -113,8 +114,10 @@ def build_models(spark: SparkSession, base: str = DEFAULT_BASE, root: str | None
     marts_db = layer_database(base, "marts")
 
     def publish(model: str, df: DataFrame) -> DataFrame:
-        written = replace_table(df, f"{marts_db}.{model}", root=root, comment=MODEL_DESCRIPTIONS.get(model))
-        report.append((model, marts_db, "table", written.count()))
+        written, rows = replace_table_counted(
+            df, f"{marts_db}.{model}", root=root, comment=MODEL_DESCRIPTIONS.get(model)
+        )
+        report.append((model, marts_db, "table", rows))
         return written
 
     publish("dim_customers", marts.dim_customers(wh.table("stg_customers"), wh.table("int_customer_orders")))

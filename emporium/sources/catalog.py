@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.session import warehouse_root
@@ -80,6 +80,13 @@ def qualified_path(path: str) -> str:
     return os.path.abspath(path)
 
 
+def replace_table_counted(df: DataFrame, name: str, **options) -> tuple[DataFrame, int]:
+    """:func:`replace_table`, also returning the rows written, counted during the write."""
+    seen = Observation(f"rows_{uuid.uuid4().hex[:8]}")
+    written = replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), name, **options)
+    return written, int(seen.get["rows"])
+
+
 def point_table(spark: SparkSession, name: str, path: str, *, comment: str | None = None) -> None:
     """(Re)register ``name`` as an external Parquet table over ``path``."""
     path = qualified_path(path)
