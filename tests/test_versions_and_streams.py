@@ -81,6 +81,7 @@ def test_hourly_counts_accept_late_rows(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "landing"))
     ck, landing = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "landing")
     schema = RAW_SCHEMAS["raw_orders"]
+    # Made-up orders: two in June, then one from January arriving months late.
     new = spark.createDataFrame([("n1", "c1", "created", _ts("2018-06-01 10:05:00"), None, None, None, _ts("2018-06-20 00:00:00"))], schema)
     late = spark.createDataFrame([
         ("l1", "c1", "created", _ts("2018-01-01 10:59:59"), None, None, None, _ts("2018-01-20 00:00:00")),
@@ -100,6 +101,7 @@ def test_alerts_once_with_lowest_score(spark, scratch_dir):
     os.makedirs(os.path.join(scratch_dir, "landing"))
     ck, landing = os.path.join(scratch_dir, "ck"), os.path.join(scratch_dir, "landing")
     schema = RAW_SCHEMAS["raw_order_reviews"]
+    # Made-up reviews: a low score re-sent with a lower score and an earlier date.
     first = spark.createDataFrame([
         ("r1", "o1", 2, None, "ruim", _ts("2018-01-09 00:00:00"), None),
         ("r2", "o2", 5, None, "ok", _ts("2018-01-09 00:00:00"), None),
