@@ -44,7 +44,7 @@ def _run(writer, checkpoint: str) -> None:
         raise query.exception()
 
 
-def order_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) -> DataFrame:
+def order_stream(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
     """Raw order rows as they land in ``folder`` as Parquet files."""
     return (
         spark.readStream.schema(RAW_SCHEMAS["raw_orders"])
@@ -54,7 +54,7 @@ def order_stream(spark: SparkSession, folder: str, files_per_batch: int = 1) ->
 
 def stream_orders_into_fact(
     spark: SparkSession, folder: str, target: str, checkpoint: str, children: OrderChildren,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Upsert every micro-batch of raw orders into the order fact table ``target``.
 
@@ -77,7 +77,7 @@ def stream_orders_into_fact(
 
 
 def stream_hourly_order_counts(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, target: str, checkpoint: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """Distinct orders per one-hour purchase window, updated by late rows of any age.
 
@@ -104,7 +104,7 @@ def stream_hourly_order_counts(
 
 
 def stream_low_score_alerts(
-    spark: SparkSession, folder: str, target: str, checkpoint: str, files_per_batch: int = 1
+    spark: SparkSession, folder: str, target: str, checkpoint: str, files_per_batch: int = 1000
 ) -> DataFrame:
     """One alert per (review_id, order_id) scored 1 or 2, with its lowest score and earliest date.
 
@@ -132,7 +132,7 @@ def stream_low_score_alerts(
 
 def land_csv_files(
     spark: SparkSession, folder: str, sink: str, checkpoint: str, schema: T.StructType,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> DataFrame:
     """Append CSV files landing in ``folder`` to the Parquet table at ``sink``, exactly once.
 
