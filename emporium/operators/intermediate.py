@@ -13,6 +13,7 @@ DataFrames or, with catalog names, as a persistent view.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from emporium.operators.staging import run_model
 
@@ -76,6 +77,16 @@ def int_order_items_enriched(
     )
 
 
-def int_customer_orders(orders_enriched: DataFrame) -> DataFrame:
-    """Order count and first and last purchase per customer_id, over orders of every status."""
-    return run_model(INT_CUSTOMER_ORDERS, int_orders_enriched=orders_enriched)
+def int_customer_orders(orders_enriched: DataFrame, key: str = "customer_id") -> DataFrame:
+    """Order count and first and last purchase per ``key``, over orders of every status.
+
+    The default key is the order-level customer_id; ``key="customer_unique_id"``
+    gives the history per person instead.
+    """
+    if key == "customer_id":
+        return run_model(INT_CUSTOMER_ORDERS, int_orders_enriched=orders_enriched)
+    return orders_enriched.groupBy(key).agg(
+        F.count_distinct("order_id").alias("total_orders"),
+        F.min("order_purchase_ts").alias("first_order_ts"),
+        F.max("order_purchase_ts").alias("last_order_ts"),
+    )

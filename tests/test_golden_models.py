@@ -93,3 +93,12 @@ def test_item_and_payment_facts(models):
 
 def test_staging_keeps_repeated_geolocation(models):
     assert models.stg_geolocation.count() == 2
+
+
+def test_order_history_by_person_key(models):
+    from emporium.operators.intermediate import int_customer_orders
+
+    rows = {r["customer_unique_id"]: r for r in
+            int_customer_orders(models.int_orders_enriched, key="customer_unique_id").collect()}
+    assert rows["u1"]["total_orders"] == 4
+    assert rows["u1"]["first_order_ts"] == dt.datetime(2017, 10, 14, 12, 0)
