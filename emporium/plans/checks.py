@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.storagelevel import StorageLevel
 from emporium.operators import profile, quality
 from emporium.plans.models import DEFAULT_BASE, ModelSet
 from emporium.schemas import RAW_TABLES
-from emporium.sources.catalog import replace_table
+from emporium.sources.catalog import replace_table, replace_table_counted
 
 
 def not_null_violations(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,11 +56,15 @@ def dedupe_raw_tables(spark: SparkSession, source_dir: str, base: str = DEFAULT_
     """Write each raw table without exact repeated rows to ``<base>_deduped``; report rows kept."""
     raw = ModelSet.open(spark, source_dir).raw
     database = f"{base}_deduped"
-    parts = []
-    for name in RAW_TABLES:
-        written = replace_table(raw.table(name).distinct(), f"{database}.{name}")
-        parts.append(quality.row_count(name, written).withColumnRenamed("row_count", "kept_rows"))
-    return reduce(DataFrame.unionByName, parts)
+
+    def write(name: str) -> tuple[str, int]:
+        _, rows = replace_table_counted(raw.table(name).distinct(), f"{database}.{name}")
+        return name, rows
+
+    # The tables are independent, so their writes run as concurrent Spark jobs.
+    with ThreadPoolExecutor(max_workers=len(RAW_TABLES)) as pool:
+        kept = list(pool.map(write, RAW_TABLES))
+    return spark.createDataFrame(kept, "table_name string, kept_rows bigint")
 
 
 def validate_orders_quarantine(spark: SparkSession, source_dir: str, base: str = DEFAULT_BASE) -> DataFrame:
