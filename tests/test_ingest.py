@@ -134,3 +134,15 @@ def test_same_rows_in_three_formats(spark, scratch_dir):
     assert len(seen) == 1
     with pytest.raises(Exception):
         files.load_uri(spark, os.path.join(scratch_dir, "missing"), "csv", "ingest_e.none")
+
+
+def test_source_scan_and_row_counts(spark, sf001):
+    from emporium.plans.warehouse import register_raw_tables
+    from emporium.sources.catalog import scan_source, table_row_counts
+
+    register_raw_tables(spark, sf001, "audit_src")
+    orders = scan_source(spark, "audit_src", "raw_orders")
+    counts = {r["table_name"]: r["row_count"] for r in
+              table_row_counts(spark, ["audit_src.raw_orders", "audit_src.raw_sellers"]).collect()}
+    assert counts["audit_src.raw_orders"] == orders.count()
+    assert counts["audit_src.raw_sellers"] == spark.read.parquet(f"{sf001}/raw_sellers.parquet").count()
