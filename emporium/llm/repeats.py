@@ -165,26 +165,27 @@ def _anchor_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     [pa.array(np.concatenate(c)) for c in zip(*found)], ["anchor", "text_key", "inside"])
 
 
-SUFFIX_SCHEMA = "bucket long, doc_id long, text_key long, start int, bytes binary"
+SUFFIX_SCHEMA = "bucket long, doc_id long, text_key long, start int, inside boolean, bytes binary"
 
 
 def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stretches of text whose suffixes belong in one bucket.
 
     A stretch that an earlier text of this task has word for word is repeated
-    for certain, and only its length goes on.
+    for certain, and only its length goes on. ``inside`` marks stretches that may repeat themselves.
     """
     seen: dict[bytes, tuple[int, int, int]] = {}
     for batch in batches:
         for part in slices(batch):
             data, starts = text_bytes(part.column("text"))
             rows = []
-            for doc, key, shared, common, a, b in zip(
-                    *(part.column(c).to_pylist() for c in ("doc_id", "text_key", "shared", "common")),
+            for doc, key, shared, common, inner, a, b in zip(
+                    *(part.column(c).to_pylist() for c in ("doc_id", "text_key", "shared", "common", "inner")),
                     starts[:-1].tolist(), starts[1:].tolist()):
                 text = data[a:b]
                 least = least_hashes(text)
                 wanted = np.isin(least, np.array(shared, np.int64).view(np.uint64))
+                inside = np.isin(least, np.array(inner, np.int64).view(np.uint64))
                 if common:
                     # Anchors of very many texts are told apart by further hashes.
                     hot = np.isin(least, np.array(common, np.int64).view(np.uint64))
@@ -198,16 +199,16 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     mark, place = hashlib.blake2b(stretch, digest_size=12).digest(), (doc, key, start)
                     earlier = seen.get(mark)
                     if earlier and earlier < place:
-                        rows.append((None, doc, key, start, len(stretch).to_bytes(4, "little")))
+                        rows.append((None, doc, key, start, False, len(stretch).to_bytes(4, "little")))
                         continue
                     if earlier or len(seen) < REMEMBERED:
                         seen[mark] = place
-                    rows.append((int(least[first[i]].view(np.int64)), doc, key, start, stretch))
+                    rows.append((int(least[first[i]].view(np.int64)), doc, key, start, bool(inside[start]), stretch))
             yield _table(rows, SUFFIX_SCHEMA)
 
 
 def _table(rows: list[tuple], schema: str) -> pa.RecordBatch:
-    types = {"long": pa.int64(), "int": pa.int32(), "binary": pa.binary()}
+    types = {"long": pa.int64(), "int": pa.int32(), "boolean": pa.bool_(), "binary": pa.binary()}
     fields = [field.split() for field in schema.split(", ")]
     columns = zip(*rows) if rows else [[]] * len(fields)
     return pa.RecordBatch.from_arrays(
@@ -222,23 +223,26 @@ def _repeated_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     spans: list[tuple] = []
     waiting: list[tuple] = []
     known: dict[bytes, None] = {}
-    bucket, size = None, 0
+    bucket, size, first, inner = None, 0, 0, False
     for batch in batches:
-        for key, _, text, start, stretch in zip(*(c.to_pylist() for c in batch.columns)):
+        for key, _, text, start, inside, stretch in zip(*(c.to_pylist() for c in batch.columns)):
             if key is None:
                 spans.append((text, start, start + int.from_bytes(stretch, "little")))
                 continue
             if key != bucket:
+                if len(waiting) == first + 1 and not inner:
+                    size -= len(waiting.pop()[2])  # nothing to compare it with
                 if size > BUCKET_BYTES:
                     spans += _sorted_out(waiting)
                     waiting, size = [], 0
-                bucket, known = key, {}
+                bucket, known, first, inner = key, {}, len(waiting), False
             if stretch in known:
                 spans.append((text, start, start + len(stretch)))
             else:
                 known[stretch] = None
                 waiting.append((text, start, stretch))
                 size += len(stretch)
+                inner |= inside
         if len(spans) > 10_000:
             yield _table(spans, SPAN_SCHEMA)
             spans = []
@@ -315,12 +319,13 @@ def without_repeats(docs: DataFrame, carry: list[str] | None = None, whole_chara
                        (F.min("text_key").over(alike) != F.max("text_key").over(alike)).alias("several"))
     shared = rows.where("several or inside").groupBy("text_key").agg(
         F.collect_set("anchor").alias("shared"),
-        F.collect_set(F.when(F.col("texts") > COMMON, F.col("anchor"))).alias("common"))
+        F.collect_set(F.when(F.col("texts") > COMMON, F.col("anchor"))).alias("common"),
+        F.collect_set(F.when(F.col("inside"), F.col("anchor"))).alias("inner"))
     shared = scratch.keep(shared.join(leaders, "text_key"), "shared")
 
     same = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST)))
     sharing = same.join(shared.withColumnRenamed("first", "doc_id"), ["text_key", "doc_id"])
-    suffixes = sharing.select("doc_id", "text", "text_key", "shared", "common").mapInArrow(_suffix_rows, SUFFIX_SCHEMA)
+    suffixes = sharing.select("doc_id", "text", "text_key", "shared", "common", "inner").mapInArrow(_suffix_rows, SUFFIX_SCHEMA)
     dealt = suffixes.repartition(F.coalesce("bucket", F.xxhash64("text_key", "start")))
     spans = dealt.sortWithinPartitions("bucket", "doc_id", "text_key", "start").mapInArrow(_repeated_spans, SPAN_SCHEMA)
     spans = spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
