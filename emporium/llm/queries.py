@@ -7,10 +7,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from emporium.llm import fingerprints, language, ngram_join, packing, pages, repeats, token_files, vectors
+from emporium.llm import (
+    fingerprints,
+    language,
+    licenses,
+    ngram_join,
+    packing,
+    pages,
+    repeats,
+    sentences,
+    token_files,
+    vectors,
+)
 from emporium.llm.storage import Scratch
 
 TOKENIZER = "word_bpe_49k.json"
+PIECES = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,3 +81,14 @@ def token_file_index(spark: SparkSession, folder: str) -> DataFrame:
     token_files.write_token_files(_table(spark, folder, "documents"), files, tokenizer_path())
     return token_files.read_token_files(spark, files).select(
         "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them."""
+    model = os.path.join(os.environ["TOKENIZER_DIR"], PIECES)
+    return sentences.decode(sentences.encode(_table(spark, folder, "documents"), model), model)
+
+
+def license_statements(spark: SparkSession, folder: str) -> DataFrame:
+    """Every statement of a public license in the documents."""
+    return licenses.scan(_table(spark, folder, "documents"))
