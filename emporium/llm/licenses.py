@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -75,6 +76,14 @@ def _templates(statements: list[tuple[str, str]]) -> list[Template]:
     return found
 
 
+class Match(NamedTuple):
+    row: int
+    license: str
+    first: int  # its first and last shingle
+    last: int
+    share: float
+
+
 class Scanner:
     """Templates by the minima of their shingles' hashes."""
 
@@ -83,39 +92,45 @@ class Scanner:
         self.steps = sorted({template.step for template in self.templates})
         self.minima = np.array([[mixed(t.shingles ^ seed).min() for seed in _SEEDS] for t in self.templates])
 
-    def matches(self, shingles: np.ndarray, least: float) -> list[tuple[str, float, int, int]]:
-        """License, containment, and first and last shingle of each statement in a text."""
-        if not len(shingles):
-            return []
+    def met(self, shingles: np.ndarray) -> list[tuple[int, int]]:
+        """Templates, by number, and the steps where windows begin that share a minimum with them."""
         met: set[tuple[int, int]] = set()
         for k, seed in enumerate(_SEEDS):
             low, size = mixed(shingles ^ seed), 1
             for step in self.steps:
-                low, size = np.minimum.reduceat(low, np.arange(0, len(low), step // size)), step
+                while size < step:
+                    low, size = np.minimum(low[::2], np.append(low[1::2], low[-1:])[:(len(low) + 1) // 2]), 2 * size
                 window = np.minimum(low, np.append(low[1:], low[-1]))
                 for number, template in enumerate(self.templates):
                     if template.step == step:
                         met.update((number, at) for at in np.flatnonzero(window == self.minima[number, k]).tolist())
-        found: list[tuple[str, float, int, int]] = []
-        for number, at in sorted(met):
+        return sorted(met)
+
+    def matches(self, words: np.ndarray, starts: np.ndarray, least: float) -> list[Match]:
+        """Statements in texts whose words lie in a row, text ``i`` from ``starts[i]`` on."""
+        shingles, found = _shingles(words), []
+        for number, at in self.met(shingles) if len(shingles) else []:
             template = self.templates[number]
-            start = at * template.step
-            part = shingles[start:start + 2 * template.step]
-            shared = np.flatnonzero(np.isin(part, template.shingles))
-            share = len(np.unique(part[shared])) / len(template.shingles)
-            if share >= least:
-                found.append((template.license, share, start + int(shared[0]), start + int(shared[-1])))
+            start, stop = at * template.step, min((at + 2) * template.step, len(shingles))
+            rows = np.searchsorted(starts, [start, stop - 1], side="right") - 1
+            for row in range(rows[0], rows[1] + 1):
+                begin = max(start, int(starts[row]))
+                part = shingles[begin:max(begin, min(stop, int(starts[row + 1]) - SHINGLE + 1))]
+                shared = np.flatnonzero(np.isin(part, template.shingles))
+                share = len(np.unique(part[shared])) / len(template.shingles)
+                if share >= least:
+                    found.append(Match(row, template.license, begin + int(shared[0]), begin + int(shared[-1]), share))
         return _joined(found)
 
 
-def _joined(found: list[tuple[str, float, int, int]]) -> list[tuple[str, float, int, int]]:
-    """One match for those of a license that overlap, with the highest containment."""
-    joined: list[tuple[str, float, int, int]] = []
-    for name, share, first, last in sorted(found, key=lambda match: (match[0], match[2], match[3])):
-        if joined and joined[-1][0] == name and first <= joined[-1][3]:
-            _, other, begin, end = joined.pop()
-            share, first, last = max(share, other), begin, max(last, end)
-        joined.append((name, share, first, last))
+def _joined(found: list[Match]) -> list[Match]:
+    """One match for those of a license that overlap in a text, with the highest containment."""
+    joined: list[Match] = []
+    for match in sorted(found):
+        if joined and joined[-1][:2] == match[:2] and match.first <= joined[-1].last:
+            last = joined.pop()
+            match = Match(*last[:3], max(last.last, match.last), max(last.share, match.share))
+        joined.append(match)
     return joined
 
 
@@ -136,14 +151,13 @@ def scan(docs: DataFrame, statements: list[tuple[str, str]] | None = None, least
             for part in slices(batch):
                 words, starts, first = word_hashes(part.column("text"), between=PUNCTUATED)
                 data, begins = text_bytes(part.column("text"))
-                rows = []
-                for row, doc_id in enumerate(part.column("doc_id").to_pylist()):
-                    for name, share, a, b in scanner.matches(_shingles(words[starts[row]:starts[row + 1]]), least):
-                        begin, end = first[starts[row] + a], first[starts[row] + b + SHINGLE - 1]
-                        while end < begins[row + 1] and not PUNCTUATED[data[end]]:
-                            end += 1
-                        before = data[begins[row]:begin].tobytes().decode()
-                        rows.append((doc_id, name, share, len(before), len(data[begin:end].tobytes().decode())))
+                ids, rows = part.column("doc_id"), []
+                for row, name, a, b, share in scanner.matches(words, starts, least):
+                    begin, end = first[a], first[b + SHINGLE - 1]
+                    while end < begins[row + 1] and not PUNCTUATED[data[end]]:
+                        end += 1
+                    before = data[begins[row]:begin].tobytes().decode()
+                    rows.append((ids[row].as_py(), name, share, len(before), len(data[begin:end].tobytes().decode())))
                 columns = list(zip(*rows)) or [()] * 5
                 kinds = [pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, kind) for c, kind in zip(columns, kinds)],

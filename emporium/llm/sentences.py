@@ -2,8 +2,8 @@
 
 The best segmentation is found from left to right. Each boundary of a text keeps
 one backpointer: the last piece of the segmentation that ends there. Of the pieces that
-end at a boundary, exactly one goes with the piece before it, namely when merging
-the two from single characters gives just these two. A piece that ends further on can
+end at a boundary, exactly one goes with the piece before it: merging both from
+single characters, best score first, leaves just these two. A piece that ends further on can
 only start within the longest piece's length, so once the paths from all those boundaries
 meet, everything before that point is final and leaves the window.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import chain, pairwise
 
 import pyarrow as pa
@@ -27,6 +28,7 @@ RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
 # Runs whose ids a task remembers, and the most characters of such a run.
 REMEMBERED_RUNS = 500_000
 REMEMBERED_LENGTH = 40
+NEVER = float("-inf")
 
 
 class PieceModel:
@@ -47,28 +49,47 @@ class PieceModel:
         self.byte = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self.longest = max(map(len, self.ids))
         self.crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
+        self.made: dict[str, list[tuple[float, str, str]]] = {}
         self.fitting: dict[tuple[str, str], bool] = {}
         self.known: dict[str, list[int]] = {}
 
-    def merged(self, text: str) -> list[str]:
-        """Pieces of a short text by merging neighbours, best score first, then leftmost."""
-        parts = list(text)
-        while True:
-            pairs = [(self.score[a + b], -i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.score]
-            if not pairs:
-                return parts
-            i = -max(pairs)[1]
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+    def merges(self, piece: str) -> list[tuple[float, str, str]]:
+        """The merges that make ``piece`` from characters, best score first, then leftmost.
+
+        Each has its score and the first and last part before it; an endless one of the lowest score
+        closes the list. Empty where merging doesn't lead to ``piece``.
+        """
+        if piece not in self.made:
+            parts, steps = list(piece), []
+            while pairs := [(self.score[a + b], -i) for i, (a, b) in enumerate(pairwise(parts)) if a + b in self.score]:
+                score, i = max(pairs)
+                steps.append((score, parts[0], parts[-1]))
+                parts[-i:2 - i] = [parts[-i] + parts[1 - i]]
+            self.made[piece] = [*steps, (NEVER, piece, piece)] if len(parts) == 1 else []
+        return self.made[piece]
 
     def fits(self, before: str, piece: str) -> bool:
-        """Whether ``piece`` can follow ``before`` (empty at the start)."""
+        """Whether merging leaves ``before`` (empty at the start) and ``piece`` side by side."""
         pair = before, piece
         if pair not in self.fitting:
             if len(self.fitting) >= REMEMBERED_RUNS:
                 self.fitting.clear()
-            self.fitting[pair] = self.merged(before + piece) == [part for part in pair if part]
+            self.fitting[pair] = self._apart(self.merges(before), self.merges(piece)) if before else bool(self.merges(piece))
         return self.fitting[pair]
 
+    def _apart(self, left: list[tuple[float, str, str]], right: list[tuple[float, str, str]]) -> bool:
+        """Go through the merges of two neighbours in order; none across their boundary may come first."""
+        i = j = 0
+        while right:
+            (one, _, end), (two, start, _) = left[i], right[j]
+            across = self.score.get(end + start, NEVER)
+            if across > one and across >= two:
+                return False
+            if one == two == NEVER:
+                return True
+            i, j = (i + 1, j) if one >= two else (i, j + 1)
+        return False
+
     def pieces(self, text: str) -> Iterator[str]:
         """The pieces of ``text``, given out as soon as no later character can change them."""
         last, begin = [""], 0  # last piece up to each boundary of the window, and where the window begins
@@ -123,6 +144,12 @@ class PieceModel:
         return b"".join([self.content[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def piece_model(path: str) -> PieceModel:
+    """The model that the tasks of one Python worker share."""
+    return PieceModel(path)
+
+
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """``doc_id`` and ``ids`` (array of int) of each row of ``docs`` (doc_id, text).
 
@@ -131,7 +158,7 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_path)
+        model = piece_model(model_path)
         for batch in batches:
             for part in slices(batch):
                 ids = [model.encode(text or "") for text in part.column("text").to_pylist()]
@@ -150,7 +177,7 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
     """
 
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_path)
+        model = piece_model(model_path)
         for batch in batches:
             for start in range(0, batch.num_rows, 100):
                 part = batch.slice(start, 100)
