@@ -26,6 +26,10 @@ MERGED_COLUMNS = [
 ]
 
 
+# Order statuses from first to last.
+LIFE_CYCLE = ["created", "approved", "invoiced", "processing", "shipped", "delivered", "unavailable", "canceled"]
+
+
 @dataclass
 class OrderChildren:
     """The tables an order fact row is measured from (read whole)."""
@@ -78,10 +82,11 @@ def incoming_versions(raw_batch: DataFrame, children: OrderChildren) -> DataFram
 
 
 def keep_higher_version(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per order, the row whose ``_rank`` is highest among stored and incoming rows."""
-    combined = current.select(*incoming.columns).unionByName(incoming)
+    """Per order, the row whose ``_rank`` is highest; of equals the incoming one, whose amounts are newer."""
+    combined = current.select(*incoming.columns, F.lit(False).alias("_new")).unionByName(
+        incoming.withColumn("_new", F.lit(True)))
     best = combined.groupBy("order_id").agg(
-        F.max(F.struct(F.col("_rank").alias("_r"), F.struct(*incoming.columns).alias("row"))).alias("_best")
+        F.max(F.struct(F.col("_rank").alias("_r"), "_new", F.struct(*incoming.columns).alias("row"))).alias("_best")
     )
     return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in incoming.columns])
 
@@ -113,13 +118,17 @@ def status_observations(raw_orders: DataFrame) -> DataFrame:
 def status_history(observations: DataFrame) -> DataFrame:
     """Validity periods per order: each status is valid from its observation to the next one.
 
+    Of statuses observed at the same time the last in an order's life counts.
     Consecutive observations with the same status collapse into one period.
     The window holds one order's versions, a handful of rows.
     """
-    w = Window.partitionBy("order_id").orderBy("observed_at", "order_status")
+    stage = F.array_position(F.array(*map(F.lit, LIFE_CYCLE)), F.col("order_status"))
+    observations = observations.groupBy("order_id", "observed_at").agg(
+        F.max(F.struct(stage.alias("stage"), "order_status"))["order_status"].alias("order_status"))
+    w = Window.partitionBy("order_id").orderBy("observed_at")
     ordered = observations.withColumn("_prev", F.lag("order_status").over(w))
     changes = ordered.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("order_status")))
-    w2 = Window.partitionBy("order_id").orderBy("observed_at", "order_status")
+    w2 = Window.partitionBy("order_id").orderBy("observed_at")
     return changes.select(
         "order_id", "order_status",
         F.col("observed_at").alias("valid_from"),

@@ -70,7 +70,7 @@ def replace_table(
     point_table(spark, name, path, comment=comment)
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
-    return spark.table(name)
+    return spark.table(_quote(name))
 
 
 def qualified_path(path: str) -> str:
@@ -88,25 +88,48 @@ def replace_table_counted(df: DataFrame, name: str, **options) -> tuple[DataFram
 
 
 def point_table(spark: SparkSession, name: str, path: str, *, comment: str | None = None) -> None:
-    """(Re)register ``name`` as an external Parquet table over ``path``."""
+    """(Re)register ``name`` as an external Parquet table over ``path``.
+
+    A table that keeps its columns is switched in one catalog change, so readers find either the
+    old rows or the new ones. One whose columns change, or a partitioned one, is
+    dropped and created again.
+    """
     path = qualified_path(path)
+    if spark.catalog.tableExists(_quote(name)) and _same_columns(spark, name, path):
+        location = path.replace("\\", "\\\\").replace("'", "\\'")
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+        if comment is not None:
+            text = comment.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"COMMENT ON TABLE {_quote(name)} IS '{text}'")
+        spark.catalog.refreshTable(_quote(name))
+        return
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
-    spark.catalog.createTable(name, path=path, source="parquet", description=comment)
+    spark.catalog.createTable(_quote(name), path=path, source="parquet", description=comment)
+
+
+def _same_columns(spark: SparkSession, name: str, path: str) -> bool:
+    if any(column.isPartition for column in spark.catalog.listColumns(_quote(name))):
+        return False
+    stored, written = spark.table(_quote(name)).schema, spark.read.parquet(path).schema
+    return [(f.name, f.dataType) for f in stored] == [(f.name, f.dataType) for f in written]
 
 
 def append_table(df: DataFrame, name: str, *, root: str | None = None) -> int:
-    """Create table ``name`` or add ``df``'s rows to it; returns its total rows afterwards."""
+    """Create table ``name`` or add ``df``'s rows to it by column name; returns its total rows afterwards."""
     spark = df.sparkSession
     database, _ = _split(name)
     ensure_database(spark, database)
-    if spark.catalog.tableExists(name):
-        df.write.mode("append").insertInto(name)
+    if spark.catalog.tableExists(_quote(name)):
+        columns = spark.table(_quote(name)).columns
+        if len(df.columns) != len(columns):
+            raise ValueError(f"{name} has the columns {columns}, the rows to append {df.columns}")
+        df.select(*columns).write.mode("append").insertInto(_quote(name))
     else:
         path = f"{table_location(spark, name, root)}/append-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").format("parquet").save(path)
         point_table(spark, name, path)
-    spark.catalog.refreshTable(name)
-    return spark.table(name).count()
+    spark.catalog.refreshTable(_quote(name))
+    return spark.table(_quote(name)).count()
 
 
 def publish_view(spark: SparkSession, name: str, sql_text: str, *, comment: str | None = None) -> None:
@@ -135,8 +158,8 @@ def fresh_table(spark: SparkSession, name: str) -> DataFrame:
     A streaming micro-batch runs in its own session; this drops what the
     caller's session cached about the table before reading it.
     """
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+    spark.catalog.refreshTable(_quote(name))
+    return spark.table(_quote(name))
 
 
 BUCKET_COLUMN = "merge_bucket"
@@ -169,7 +192,7 @@ def upsert_bucketed(
     updates = updates.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
     version = f"{table_location(spark, name, root)}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     database, _ = _split(name)
-    if not spark.catalog.tableExists(name):
+    if not spark.catalog.tableExists(_quote(name)):
         updates.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(version)
         ensure_database(spark, database)
         point_table(spark, name, version)

@@ -9,9 +9,11 @@ because ``count()`` alone does not parse the columns.
 
 from __future__ import annotations
 
+import re
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -47,19 +49,15 @@ def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> list
     """Files directly in ``folder`` matching ``pattern`` (not recursive), sorted.
 
     Listing goes through Spark's file index, so it works on any file system
-    the cluster can read; file contents are not read.
+    the cluster can read; file contents are not read. A missing folder is an error.
     """
-    try:
-        found = (
-            spark.read.format("binaryFile").option("pathGlobFilter", pattern)
-            .option("recursiveFileLookup", "false").load(folder).inputFiles()
-        )
-    except Exception as err:
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return []
-        raise
+    found = (
+        spark.read.format("binaryFile").option("pathGlobFilter", pattern)
+        .option("recursiveFileLookup", "false").load(folder).inputFiles()
+    )
     parent = folder.rstrip("/").split("/")[-1]
-    return sorted(f for f in found if f.rstrip("/").split("/")[-2] == parent)
+    # Spark names input files as URIs, in which blanks and accents are escaped.
+    return sorted(f for f in map(unquote, found) if f.rstrip("/").split("/")[-2] == parent)
 
 
 def file_name(path: str) -> str:
@@ -119,13 +117,17 @@ def ingest_folder(
     file with inferred types. All files are parsed and written as new
     versions first; only when every file succeeded are the catalog entries
     switched, so a malformed file or two files naming one table leave every
-    existing table as it was. Returns (table_name, row_count) per file.
+    existing table as it was. Returns (table_name, row_count) per file; a folder
+    without CSV files is an error.
     """
     schemas = RAW_SCHEMAS if schemas is None else schemas
     files = list_files(spark, folder)
+    if not files:
+        raise FileNotFoundError(f"no CSV files in {folder!r}")
     targets: dict[str, str] = {}
     for f in files:
-        table = table_name_for(f, prefix, suffix)
+        # Spark takes only letters, digits and underscores in table names.
+        table = re.sub("[^A-Za-z0-9_]", "_", table_name_for(f, prefix, suffix))
         if table in targets:
             raise ValueError(f"files {file_name(targets[table])!r} and {file_name(f)!r} both load table {table!r}")
         targets[table] = f
@@ -239,7 +241,7 @@ def read_folder_tolerant(spark: SparkSession, folder: str) -> tuple[dict[str, Da
             tables[stem] = df
             report.append((stem, "loaded", int(seen.get["rows"]), None))
         except Exception as err:
-            report.append((stem, "skipped", None, str(err).strip().splitlines()[0][:300]))
+            report.append((stem, "skipped", None, str(err).strip()))
     frame = spark.createDataFrame(
         report, "file_stem string, status string, row_count bigint, reason string"
     )
