@@ -48,6 +48,11 @@ class PieceModel:
                 self.ids[piece], self.score[piece] = [i], model.get_score(i)
         self.byte = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
         self.longest = max(map(len, self.ids))
+        # Lengths of pieces by their last two characters, longest first.
+        sizes: dict[str, set[int]] = {}
+        for piece in self.ids:
+            sizes.setdefault(piece[-2:], {1}).add(len(piece))
+        self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         self.crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.made: dict[str, list[tuple[float, str, str]]] = {}
         self.fitting: dict[tuple[str, str], bool] = {}
@@ -94,7 +99,9 @@ class PieceModel:
         """The pieces of ``text``, given out as soon as no later character can change them."""
         last, begin = [""], 0  # last piece up to each boundary of the window, and where the window begins
         for end in range(1, len(text) + 1):
-            for size in range(min(self.longest, end - begin), 0, -1):
+            for size in self.sizes.get(text[max(0, end - 2):end], (1,)):
+                if size > end - begin:
+                    continue
                 piece = text[end - size:end]
                 if (size == 1 or piece in self.ids) and self.fits(last[-size], piece):
                     last.append(piece)
