@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from emporium.llm.words import slices
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|head)\b.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|head|title)\b.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<(?=/?[a-zA-Z])[^>]*(?:>|$)",
     re.DOTALL | re.IGNORECASE)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -38,11 +38,17 @@ ENDED = {"li": {"li", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "t
 ELEMENTS = {"article": 4, "main": 3, "nav": -8, "footer": -8, "aside": -8, "form": -8, "menu": -8, "button": -8,
             "dialog": -8, "header": -5, "p": 1, "h1": 1}
 CONTENT_WORDS = set("article content entry main post story text body".split())
+ARTICLE_WORDS = set("article entry post story".split())
 BOILERPLATE_WORDS = set("""ad ads advert advertisement advertising alert author banner bio breadcrumb breadcrumbs byline
 comment comments commentlist consent contentinfo cookie cookies copyright discussion disqus footer gdpr header login
 masthead menu meta modal nav navbar navigation newsletter notice pager pagination popup promo recommended related
 replies reply respond responses search share sharing sidebar signup skip social sponsor sponsored subscribe tags
 toolbar widget""".split())
+# An article's own classes name its topics too, so only these count there.
+NOT_ARTICLES = set("ad ads advert comment comments promo recommended related replies reply response sponsored".split())
+# Classes that describe what else a page has, not what the element is.
+LAYOUT_WORDS = set("has layout no with".split())
+MOST_EVIDENCE = 6
 WORDS_PER_POINT = 25
 SMOOTH, KIN = 1.0, 0.5
 
@@ -60,6 +66,22 @@ class Element:
     number: int
     evidence: float
     inside: bool  # in an article or main element
+    form: bool = False  # in a form that may hold the whole page, and in no other boilerplate
+
+    def open(self, name: str, number: int, attributes: str) -> Element:
+        """The element ``name`` inside this one; nothing inside boilerplate counts as content again.
+
+        The exception is content in a form, as some sites put whole pages into one.
+        """
+        body = name in ("article", "main")
+        own = _named(name, attributes, self.inside)
+        if name != "header" or not (self.inside or own > 0):  # the header of an article is part of it
+            own += ELEMENTS.get(name, 0)
+        above = 0 if self.form and (body or own > 0 and name == "div") else self.evidence
+        evidence = min(above, 0) + own if own < 0 else above if above < 0 else min(above + own, MOST_EVIDENCE)
+        whole_page = name == "form" and own == ELEMENTS[name] and self.evidence >= 0 and not self.inside
+        form = evidence < 0 and (whole_page or self.form and own >= 0)
+        return Element(name, number, evidence, self.inside or body, form)
 
 
 def blocks(page: str) -> list[Block]:
@@ -108,20 +130,25 @@ def blocks(page: str) -> list[Block]:
                 stack.pop()
             if name not in EMPTY:
                 number += 1
-                above = stack[-1]
-                own = 0 if name == "header" and above.inside else ELEMENTS.get(name, 0)
-                own += _named(match[4])
-                stack.append(Element(name, number, above.evidence + own, above.inside or name in ("article", "main")))
+                stack.append(stack[-1].open(name, number, match[4]))
     add(page[at:])
     end_block()
     return found
 
 
-def _named(attributes: str) -> float:
+def _named(name: str, attributes: str, inside: bool) -> float:
+    """Evidence from an element's attributes; ``inside`` tells that it is part of an article."""
     if not attributes:
         return 0
-    words = set(re.split(r"[^a-z]+", " ".join("".join(m) for m in NAMED.findall(attributes)).lower()))
     hidden = HIDDEN.search(re.sub(r"\"[^\"]*\"", lambda m: m[0] if "none" in m[0] else "", attributes))
+    names = [set(re.split(r"[^a-z]+", part.lower())) for m in NAMED.findall(attributes) for part in "".join(m).split()]
+    words = set().union(*(part for part in names if not part & LAYOUT_WORDS))
+    if name in ("html", "body"):
+        words = set()
+    elif name in ("article", "main"):
+        words &= NOT_ARTICLES | CONTENT_WORDS
+    elif inside or words & ARTICLE_WORDS:
+        words.discard("header")
     return -8 * bool(hidden) + (-8 if words & BOILERPLATE_WORDS else 3 if words & CONTENT_WORDS else 0)
 
 
