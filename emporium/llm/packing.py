@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from emporium.llm.tokens import WordMemory
+from emporium.llm.tokens import word_memory
 from emporium.llm.words import slices
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
@@ -104,7 +104,7 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
     """
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = WordMemory(tokenizer_path)
+        memory = word_memory(tokenizer_path)
         end = np.array([end_id], np.uint32)
 
         def documents() -> Iterator[tuple[int | None, np.ndarray]]:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from emporium.llm.ordered import in_ranges, range_bounds, range_number
-from emporium.llm.tokens import WordMemory
+from emporium.llm.tokens import word_memory
 from emporium.llm.words import slices
 
 SEQUENCES_PER_BATCH = 128
@@ -104,7 +104,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, length:
     dealt = in_ranges(docs.withColumn("part", range_number(bounds)("doc_id")), bounds)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory, file, path, position = WordMemory(tokenizer_path), None, "", 0
+        memory, file, path, position = word_memory(tokenizer_path), None, "", 0
         for batch in batches:
             for part in slices(batch):
                 ids, starts = memory.encode(part.column("text"))

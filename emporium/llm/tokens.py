@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import re
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +13,8 @@ from tokenizers import Tokenizer
 
 from emporium.llm.words import text_bytes, word_hashes
 
-# Words whose ids a task remembers from one run of texts to the next.
-REMEMBERED_WORDS = 2_000_000
+# Words whose ids a Python worker remembers from one run of texts to the next.
+REMEMBERED_WORDS = 1_000_000
 # Marks that always start a new token after a letter.
 MARKS = b".,;:!?"
 
@@ -83,3 +84,9 @@ class WordMemory:
         begins, counts = begins[order], counts[order]
         self.hashes, self.ends = unique[order], np.concatenate([[0], np.cumsum(counts)])
         self.ids = table[np.repeat(begins - self.ends[:-1], counts) + np.arange(self.ends[-1])]
+
+
+@lru_cache(maxsize=1)
+def word_memory(path: str) -> WordMemory:
+    """The memory for a tokenizer file that all tasks of a Python worker share, one after another."""
+    return WordMemory(path)
