@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from emporium.llm.components import connected_components
 from emporium.llm.storage import Scratch
 
-# Vectors that codebooks are fitted on, and queries that are compared with all rows to set the cells visited.
+# Vectors that codebooks are fitted on.
 FITTED = 20_000
-PROBES = 400
+# Queries that are compared with all rows to set the cells visited; more are drawn if fewer than LINKED_PROBES have links.
+PROBES = 400, 2000
+LINKED_PROBES = 100
 ROWS_PER_CELL = 16
 MOST_CODES = 2048
 # Indexed vectors of one cell that a task holds at a time.
@@ -82,24 +84,79 @@ class Grid:
         order = np.argsort(one[:, a] + two[:, b], axis=1, kind="stable")[:, :count]
         return np.take_along_axis(first, a[order], 1) * self.codes + np.take_along_axis(second, b[order], 1)
 
-
-def _cells_needed(vectors: DataFrame, grid: Grid, queries: np.ndarray, width: int, least: float, target: float) -> int:
-    """Cells to visit so that ``queries`` meet a share of ``target`` of all rows linked with them."""
-    order = grid.nearest_cells(queries, grid.codes ** 2)
-    place = np.empty_like(order)
-    np.put_along_axis(place, order, np.arange(order.shape[1])[None, :], 1)
+    def places(self, rows: np.ndarray, which: np.ndarray, cells: np.ndarray) -> np.ndarray:
+        """For each of ``cells``, its place from 1 on among all cells by distance from row ``which``."""
+        found = np.empty(len(cells), np.int64)
+        for start in range(0, len(cells), 500):
+            part = slice(start, start + 500)
+            one, two = self._distances(rows[which[part]])
+            a, b = np.divmod(cells[part], self.codes)
+            each = np.arange(len(a))
+            # Cells at the same distance count as nearer, whatever way the sums are rounded.
+            far = one[each, a] + two[each, b] + 1e-9
+            two.sort(axis=1)
+            found[part] = [np.searchsorted(two[i], far[i] - one[i], side="right").sum() for i in each]
+        return found
+
+
+def _cells_needed(vectors: DataFrame, grid: Grid, queries: np.ndarray, ids: np.ndarray, width: int, least: float,
+                  target: float) -> tuple[int, int]:
+    """Cells to visit so that ``queries`` meet on average a share of ``target`` of the other rows linked with them.
+
+    Also returns how many of the queries have links.
+    """
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = unit_rows(batch.column("embedding"), width)
-            query, row = np.nonzero(queries @ rows.T >= least)
-            found, count = np.unique(place[query, grid.cells(rows)[row]], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(count)], ["place", "found"])
-
-    found = vectors.select("embedding").mapInArrow(places, "place long, found long")
-    found = np.array(sorted(found.groupBy("place").agg(F.sum("found")).collect()), np.int64).reshape(-1, 2)
-    reached = np.cumsum(found[:, 1])
-    return int(found[np.searchsorted(reached, target * reached[-1]), 0]) + 1 if len(found) else 1
+            pairs = [np.empty(0, np.int64)]
+            for start in range(0, batch.num_rows, 1000):
+                part = batch.slice(start, 1000)
+                rows = unit_rows(part.column("embedding"), width)
+                query, row = np.nonzero((queries @ rows.T >= least) & (ids[:, None] != part.column("vec_id").to_numpy()))
+                pairs.append(query * grid.codes ** 2 + grid.cells(rows)[row])
+            pair, found = np.unique(np.concatenate(pairs), return_counts=True)
+            query, cell = np.divmod(pair, grid.codes ** 2)
+            place = grid.places(queries, query, cell)
+            # Rounded up by less than a hundredth, so that few different places are left.
+            step = 1 << np.maximum(0, np.log2(place).astype(np.int64) - 7)
+            yield pa.RecordBatch.from_arrays([pa.array(query), pa.array(-(-place // step) * step), pa.array(found)],
+                                             ["query", "place", "found"])
+
+    found = vectors.select("vec_id", "embedding").mapInArrow(places, "query long, place long, found long")
+    found = found.groupBy("place", "query").agg(F.sum("found").alias("found")).toArrow().sort_by("place")
+    place, query, count = (column.to_numpy() for column in found.columns)
+    if not len(place):
+        return 1, 0
+    links = np.bincount(query, count, len(queries))
+    reached = np.cumsum(count / links[query])
+    return int(place[np.searchsorted(reached, target * reached[-1])]), int((links > 0).sum())
+
+
+def _cells_for_any(grid: Grid, rows: np.ndarray, least: float, target: float) -> int:
+    """Cells to visit so that a share of ``target`` of all links would be found if they were as weak as links can be.
+
+    Each row is paired with a vector at a cosine of ``least`` in a random direction.
+    """
+    away = np.random.default_rng(0).normal(size=rows.shape)
+    away -= (away * rows).sum(axis=1, keepdims=True) * rows
+    away /= np.sqrt((away * away).sum(axis=1, keepdims=True))
+    others, each = least * rows + max(0.0, 1 - least * least) ** 0.5 * away, np.arange(len(rows))
+    # It is enough that one of the two visits the other's cell.
+    places = np.minimum(grid.places(rows, each, grid.cells(others)), grid.places(others, each, grid.cells(rows)))
+    return int(np.quantile(places, target, method="higher"))
+
+
+def _visits(vectors: DataFrame, grid: Grid, sample: np.ndarray, ids: np.ndarray, width: int, least: float,
+            target: float) -> int:
+    """Cells that each query visits: measured on links, or enough for any link where the rows have few."""
+    visits = 1
+    for probes in PROBES:
+        visits, linked = _cells_needed(vectors, grid, sample[:probes], ids[:probes], width, least, target)
+        if linked >= LINKED_PROBES:
+            return visits
+        if len(sample) <= probes:
+            break
+    return max(visits, _cells_for_any(grid, sample[:PROBES[-1]], least, target))
 
 
 ROW_SCHEMA = "cell long, share int, query boolean, vec_id long, copies long, home long, visited array<long>, embedding array<double>"
@@ -129,10 +186,10 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, target: float = 0.995)
     if not count:
         return nothing
     width = max(2, width)
-    sample = groups.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED).select("embedding").toArrow()
-    sample = unit_rows(sample.column(0).combine_chunks(), width)
+    sample = groups.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FITTED).select("vec_id", "embedding").toArrow()
+    ids, sample = sample.column(0).to_numpy(), unit_rows(sample.column(1).combine_chunks(), width)
     grid = Grid(sample, min(MOST_CODES, len(sample), max(1, int((count / ROWS_PER_CELL) ** 0.5))))
-    visits = _cells_needed(groups, grid, sample[:PROBES], width, least, target)
+    visits = _visits(groups, grid, sample, ids, width, least, target)
 
     def homes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -153,6 +153,20 @@ def test_similar_vectors(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+@pytest.mark.parametrize("count, links", [(1500, 3), (4000, 40)])
+def test_few_links_among_many_vectors(spark, count, links):
+    chance = np.random.RandomState(4)
+    points = chance.normal(size=(count, 64))
+    points[-links:] = points[:links] + 0.3 * chance.normal(size=(links, 64))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.95
+    np.fill_diagonal(linked, False)
+    frame = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(points)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in vectors.near_vectors(frame).collect()}
+    assert linked.sum() >= links
+    assert found == dict(enumerate(linked.sum(axis=1)))
+
+
 def test_main_text_of_pages(spark):
     article = ["A headline", "First paragraph & more of it, " + "long enough to matter. " * 12, "Second paragraph. " * 20]
     page = (f"<html><head><title>t</title><script>var a='<p>no</p>';</script></head><body><nav><a href=/>Home</a></nav>"
