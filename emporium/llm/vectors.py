@@ -25,6 +25,10 @@ PROBES = 400, 2000
 LINKED_PROBES = 100
 ROWS_PER_CELL = 16
 MOST_CODES = 2048
+# Distances to cells that are sorted at a time.
+MOST_SUMS = 500_000
+# Numbers in the rows that a task deals out at a time.
+MOST_DEALT = 4_000_000
 # Indexed vectors of one cell that a task holds at a time.
 BLOCK = 2000
 # Vectors of one cell that one task indexes.
@@ -78,11 +82,16 @@ class Grid:
         first, second = np.argsort(one, axis=1, kind="stable"), np.argsort(two, axis=1, kind="stable")
         one, two = np.take_along_axis(one, first, 1), np.take_along_axis(two, second, 1)
         # All (i, j) up to (a, b) precede it, so only these pairs can be among the first.
-        a, b = np.divmod(np.arange(self.codes ** 2), self.codes)
-        reachable = (a + 1) * (b + 1) <= count
-        a, b = a[reachable], b[reachable]
-        order = np.argsort(one[:, a] + two[:, b], axis=1, kind="stable")[:, :count]
-        return np.take_along_axis(first, a[order], 1) * self.codes + np.take_along_axis(second, b[order], 1)
+        sizes = np.minimum(count // np.arange(1, self.codes + 1), self.codes)
+        a = np.repeat(np.arange(self.codes), sizes)
+        b = np.arange(len(a)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        near, block = np.empty((len(rows), count), np.int64), max(1, MOST_SUMS // len(a))
+        for start in range(0, len(rows), block):
+            part = slice(start, start + block)
+            order = np.argsort(one[part, a] + two[part, b], axis=1, kind="stable")[:, :count]
+            near[part] = (np.take_along_axis(first[part], a[order], 1) * self.codes
+                          + np.take_along_axis(second[part], b[order], 1))
+        return near
 
     def places(self, rows: np.ndarray, which: np.ndarray, cells: np.ndarray) -> np.ndarray:
         """For each of ``cells``, its place from 1 on among all cells by distance from row ``which``."""
@@ -202,8 +211,9 @@ def near_vectors(vectors: DataFrame, least: float = 0.95, target: float = 0.995)
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each vector once in its own cell, and as a query in all cells that it visits."""
         for batch in batches:
-            for start in range(0, batch.num_rows, 500):
-                part = batch.slice(start, 500)
+            block = max(1, min(500, MOST_DEALT // (visits * (visits + width))))
+            for start in range(0, batch.num_rows, block):
+                part = batch.slice(start, block)
                 rows = unit_rows(part.column("embedding"), width)
                 home, near = grid.cells(rows), grid.nearest_cells(rows, visits)
                 who = np.concatenate([np.arange(len(rows)), np.repeat(np.arange(len(rows)), near.shape[1])])
@@ -280,7 +290,9 @@ def _compare(queries, indexed, least: float) -> Iterator[pa.RecordBatch]:
     found = linked @ other_copies
     query, other = np.nonzero(linked)
     # The indexed side misses this pair if it doesn't visit the query's own cell.
-    missed = ~(other_visited[other] == home[query][:, None]).any(axis=1)
+    size = max(1, MOST_DEALT // other_visited.shape[1])
+    missed = np.concatenate([~(other_visited[other[i:i + size]] == home[query[i:i + size], None]).any(axis=1)
+                             for i in range(0, len(other), size)])
     back = np.bincount(other[missed], copies[query[missed]], len(other_ids)).astype(np.int64)
     label, links = np.arange(len(other_ids)), []
     for i in np.flatnonzero(found):

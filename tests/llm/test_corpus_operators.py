@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -167,6 +168,19 @@ def test_few_links_among_many_vectors(spark, count, links):
     assert found == dict(enumerate(linked.sum(axis=1)))
 
 
+def test_cells_of_a_large_grid_take_little_memory():
+    sample = np.random.RandomState(5).normal(size=(1500, 8))
+    grid = vectors.Grid(sample, 1)
+    grid.codes, grid.books = 1500, (sample[:, :4], sample[:, 4:])
+    tracemalloc.start()
+    near = grid.nearest_cells(sample[:50], 20)
+    places = [grid.places(sample, np.arange(50), near[:, k]) for k in range(20)]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (np.array(places) == np.arange(1, 21)[:, None]).all()
+    assert peak < 8 * grid.codes ** 2  # less than one number for each cell
+
+
 def test_main_text_of_pages(spark):
     article = ["A headline", "First paragraph & more of it, " + "long enough to matter. " * 12, "Second paragraph. " * 20]
     page = (f"<html><head><title>t</title><script>var a='<p>no</p>';</script></head><body><nav><a href=/>Home</a></nav>"
