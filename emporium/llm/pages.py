@@ -21,7 +21,8 @@ from pyspark.sql import functions as F
 from emporium.llm.words import slices
 
 MARKUP = re.compile(
-    r"<!--.*?(?:-->|$)|<(script|style|noscript|template|svg|iframe|textarea|select|head|title)\b.*?(?:</\1\s*>|$)"
+    r"<!--.*?(?:-->|$)|<svg\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*/>"
+    r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<(?=/?[a-zA-Z])[^>]*(?:>|$)",
     re.DOTALL | re.IGNORECASE)
 NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
@@ -29,7 +30,8 @@ HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.I
 
 INLINE = set("""a abbr acronym b bdi bdo big cite code data dfn em font i img ins del kbd label mark q ruby rp rt s samp
 small span strike strong sub sup time tt u var wbr""".split())
-EMPTY = set("area base br col embed hr img input link meta param source track wbr".split())
+# A head counts as empty, as all that may stand in it has no text of its own; anything else belongs to the body.
+EMPTY = set("area base br col embed head hr img input link meta param source track wbr".split())
 # What an opening tag ends when it is still open.
 ENDED = {"li": {"li", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}, "tr": {"tr", "td", "th", "p"},
          "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "option": {"option"}}

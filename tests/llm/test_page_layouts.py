@@ -22,12 +22,20 @@ COMMENTS_IN_ARTICLE = f"""<main><article><h1>Bridge opens</h1><p>{STORY}</p><sec
 <form class="newsletter"><div class="text"><p>{OTHER}</p></div></form></article></main>"""
 NO_STRUCTURE = f"<title>Site</title><h1>Bridge opens</h1><p>{STORY}<p>Yes.<p>{STORY}"
 
+OPEN_HEAD = f"""<!doctype html><html><head><meta charset=utf-8><title>Site</title><link rel=icon href=i>
+BODY<h1>Bridge opens</h1><p>{STORY}</p>"""
+EMPTY_DRAWINGS = f"""<body><svg class="icon" data-path="a>b"/><h1>Bridge opens</h1><p>{STORY}</p><svg/>
+<p>{STORY}</p><svg viewBox="0 0 1 1"><path d="M0"/><text>Logo</text></svg></body>"""
+
 
 @pytest.mark.parametrize("page, expected", [
+    (OPEN_HEAD.replace("BODY", "<body>"), ["Bridge opens", STORY]),
+    (OPEN_HEAD.replace("BODY", ""), ["Bridge opens", STORY]),
+    (EMPTY_DRAWINGS, ["Bridge opens", STORY, STORY]),
     (BLOG, ["Bridge opens", STORY, "First point", STORY]),
     (PAGE_IN_FORM, ["Bridge opens", STORY]),
     (COMMENTS_IN_ARTICLE, ["Bridge opens", STORY]),
     (NO_STRUCTURE, ["Bridge opens", STORY, "Yes.", STORY]),
-], ids=["blog", "page in form", "comments in article", "no structure"])
+], ids=["head open up to body", "head open up to text", "empty drawings", "blog", "page in form", "comments in article", "no structure"])
 def test_main_text_of_layouts(page, expected):
     assert main_text(page) == expected
