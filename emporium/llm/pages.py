@@ -25,8 +25,8 @@ MARKUP = re.compile(
     r"|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|$)"
     r"|<[!?][^>]*(?:>|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|$)|<(?=/?[a-zA-Z])[^>]*(?:>|$)",
     re.DOTALL | re.IGNORECASE)
-NAMED = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-HIDDEN = re.compile(r"\bhidden\b(?!\s*=\s*[\"']?false)|display\s*:\s*none", re.IGNORECASE)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
+NOT_SHOWN = re.compile(r"(?:^|[;\s])display\s*:\s*none\b", re.IGNORECASE)
 
 INLINE = set("""a abbr acronym b bdi bdo big cite code data dfn em font i img ins del kbd label mark q ruby rp rt s samp
 small span strike strong sub sup time tt u var wbr""".split())
@@ -142,8 +142,13 @@ def _named(name: str, attributes: str, inside: bool) -> float:
     """Evidence from an element's attributes; ``inside`` tells that it is part of an article."""
     if not attributes:
         return 0
-    hidden = HIDDEN.search(re.sub(r"\"[^\"]*\"", lambda m: m[0] if "none" in m[0] else "", attributes))
-    names = [set(re.split(r"[^a-z]+", part.lower())) for m in NAMED.findall(attributes) for part in "".join(m).split()]
+    values: dict[str, str] = {}
+    for key, *value in ATTRIBUTE.findall(attributes):
+        values.setdefault(key.lower(), "".join(value))  # the first of a name counts
+    hidden = ("hidden" in values or values.get("aria-hidden", "").strip().lower() == "true"
+              or NOT_SHOWN.search(values.get("style", "")))
+    names = [set(re.split(r"[^a-z]+", part.lower())) for key in ("class", "id", "role")
+             for part in values.get(key, "").split()]
     words = set().union(*(part for part in names if not part & LAYOUT_WORDS))
     if name in ("html", "body"):
         words = set()

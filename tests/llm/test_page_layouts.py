@@ -39,3 +39,14 @@ EMPTY_DRAWINGS = f"""<body><svg class="icon" data-path="a>b"/><h1>Bridge opens</
 ], ids=["head open up to body", "head open up to text", "empty drawings", "blog", "page in form", "comments in article", "no structure"])
 def test_main_text_of_layouts(page, expected):
     assert main_text(page) == expected
+
+
+@pytest.mark.parametrize("attributes, shown", [
+    ('aria-hidden="false"', True), ("aria-hidden=false", True), ('class="float-none overflow-hidden"', True),
+    ("class='overflow-hidden'", True), ('data-state="hidden"', True), ('style="float: none; overflow: hidden"', True),
+    ("hidden", False), ('class="wide" hidden=""', False), ('aria-hidden="true"', False), ("ARIA-HIDDEN=true", False),
+    ('style="color: red; display: none"', False), ("style=display:none", False),
+])
+def test_only_hidden_elements_are_left_out(attributes, shown):
+    page = f"<body><h1>Bridge opens</h1><p>{STORY}</p><div {attributes}><p>{STORY}</p><p>{STORY}</p></div></body>"
+    assert main_text(page) == ["Bridge opens", STORY] + [STORY, STORY] * shown
