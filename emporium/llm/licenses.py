@@ -3,7 +3,8 @@
 Texts are cut into overlapping windows about as long as the templates. A window
 and a template that share enough shingles have an equal minimum under one of ``HASHES``
 hash functions with a probability above 0.9999; each function is a band of one row.
-Every template met that way is compared with the window shingle by shingle.
+Every template met that way is compared with the window shingle by shingle. A passage needs
+shingles that tell its license from similar ones, and where statements overlap the longest one counts.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ SHINGLE = 5
 # A window holds at most 4 times a template's shingles, so at a containment of 0.8 their
 # likeness is at least 0.8 / 4.2, and (1 - 0.8 / 4.2) ** 48 < 0.0001.
 HASHES = 48
+ENDINGS = np.uint64(1 << 16)
 _SEEDS = mixed(np.arange(1, HASHES + 1, dtype=np.uint64))
 
 # Usual statements of public licenses: (SPDX name, text).
@@ -55,6 +57,7 @@ class Template:
     license: str
     shingles: np.ndarray  # distinct and sorted
     step: int  # windows of two steps start at every step
+    telling: list[np.ndarray]  # for each similar template of another license, the shingles that it lacks
 
 
 def _shingles(words: np.ndarray) -> np.ndarray:
@@ -72,7 +75,12 @@ def _templates(statements: list[tuple[str, str]]) -> list[Template]:
         if not len(shingles):
             raise ValueError(f"a template needs {SHINGLE} words: {text!r}")
         # The next power of two, so a copy of the template always lies within two steps.
-        found.append(Template(name, shingles, 1 << (len(shingles) - 1).bit_length()))
+        found.append(Template(name, shingles, 1 << (len(shingles) - 1).bit_length(), []))
+    for one in found:
+        for other in found:
+            own = np.setdiff1d(one.shingles, other.shingles) if one.license != other.license else one.shingles[:0]
+            if 0 < len(own) <= len(one.shingles) / 2:
+                one.telling.append(own)
     return found
 
 
@@ -82,6 +90,7 @@ class Match(NamedTuple):
     first: int  # its first and last shingle
     last: int
     share: float
+    shared: int  # how many shingles it has in common with the template
 
 
 class Scanner:
@@ -91,6 +100,10 @@ class Scanner:
         self.templates = _templates(statements)
         self.steps = sorted({template.step for template in self.templates})
         self.minima = np.array([[mixed(t.shingles ^ seed).min() for seed in _SEEDS] for t in self.templates])
+        # For each step and hash function, the last bits of its templates' minima.
+        self.endings = {step: np.zeros((HASHES, int(ENDINGS)), bool) for step in self.steps}
+        for template, minima in zip(self.templates, self.minima):
+            self.endings[template.step][np.arange(HASHES), minima % ENDINGS] = True
 
     def met(self, shingles: np.ndarray) -> list[tuple[int, int]]:
         """Templates, by number, and the steps where windows begin that share a minimum with them."""
@@ -101,9 +114,10 @@ class Scanner:
                 while size < step:
                     low, size = np.minimum(low[::2], np.append(low[1::2], low[-1:])[:(len(low) + 1) // 2]), 2 * size
                 window = np.minimum(low, np.append(low[1:], low[-1]))
-                for number, template in enumerate(self.templates):
+                likely = np.flatnonzero(self.endings[step][k][window % ENDINGS])
+                for number, template in enumerate(self.templates) if len(likely) else ():
                     if template.step == step:
-                        met.update((number, at) for at in np.flatnonzero(window == self.minima[number, k]).tolist())
+                        met.update((number, at) for at in likely[window[likely] == self.minima[number, k]].tolist())
         return sorted(met)
 
     def matches(self, words: np.ndarray, starts: np.ndarray, least: float) -> list[Match]:
@@ -116,11 +130,27 @@ class Scanner:
             for row in range(rows[0], rows[1] + 1):
                 begin = max(start, int(starts[row]))
                 part = shingles[begin:max(begin, min(stop, int(starts[row + 1]) - SHINGLE + 1))]
-                shared = np.flatnonzero(np.isin(part, template.shingles))
-                share = len(np.unique(part[shared])) / len(template.shingles)
-                if share >= least:
-                    found.append(Match(row, template.license, begin + int(shared[0]), begin + int(shared[-1]), share))
-        return _joined(found)
+                for first, last, shared in _passages(part, template, least):
+                    share = shared / len(template.shingles)
+                    found.append(Match(row, template.license, begin + first, begin + last, share, shared))
+        return _longest(_joined(found))
+
+
+def _passages(part: np.ndarray, template: Template, least: float) -> Iterator[tuple[int, int, int]]:
+    """First and last shingle of each passage that holds enough of a template, and how many it holds."""
+    places, size = np.flatnonzero(np.isin(part, template.shingles)), len(template.shingles)
+    while len(np.unique(part[places])) >= least * size:
+        # A passage is at most a quarter and one changed word longer than the template.
+        stops = np.searchsorted(places, places + size + size // 4 + SHINGLE)
+        held = [len(np.unique(part[places[i:stop]])) for i, stop in enumerate(stops)]
+        # Of those that hold the most, the last one starts where the statement does.
+        best = len(held) - 1 - int(np.argmax(held[::-1]))
+        if held[best] < least * size:
+            return
+        inside = places[best:stops[best]]
+        if all(np.isin(own, part[inside]).any() for own in template.telling):
+            yield int(inside[0]), int(inside[-1]), held[best]
+        places = np.delete(places, np.s_[best:stops[best]])
 
 
 def _joined(found: list[Match]) -> list[Match]:
@@ -129,11 +159,21 @@ def _joined(found: list[Match]) -> list[Match]:
     for match in sorted(found):
         if joined and joined[-1][:2] == match[:2] and match.first <= joined[-1].last:
             last = joined.pop()
-            match = Match(*last[:3], max(last.last, match.last), max(last.share, match.share))
+            match = Match(*last[:3], max(last.last, match.last), max(last.share, match.share), max(last.shared, match.shared))
         joined.append(match)
     return joined
 
 
+def _longest(found: list[Match]) -> list[Match]:
+    """Of matches that overlap in a text, the one with the most shingles in common with its template."""
+    kept: dict[int, list[Match]] = {}
+    for match in sorted(found, key=lambda m: (-m.shared, -m.share, m)):
+        others = kept.setdefault(match.row, [])
+        if all(match.last < other.first or other.last < match.first for other in others):
+            others.append(match)
+    return sorted(match for matches in kept.values() for match in matches)
+
+
 def scan(docs: DataFrame, statements: list[tuple[str, str]] | None = None, least: float = 0.8) -> DataFrame:
     """License statements in each row of ``docs`` (doc_id, text), one row per statement found.
 
@@ -152,7 +192,7 @@ def scan(docs: DataFrame, statements: list[tuple[str, str]] | None = None, least
                 words, starts, first = word_hashes(part.column("text"), between=PUNCTUATED)
                 data, begins = text_bytes(part.column("text"))
                 ids, rows = part.column("doc_id"), []
-                for row, name, a, b, share in scanner.matches(words, starts, least):
+                for row, name, a, b, share, _ in scanner.matches(words, starts, least):
                     begin, end = first[a], first[b + SHINGLE - 1]
                     while end < begins[row + 1] and not PUNCTUATED[data[end]]:
                         end += 1

@@ -25,6 +25,18 @@ def test_every_statement_is_found_at_any_place(spark):
         assert (i, name, 1.0, *place) in {tuple(r) for r in result}, texts[i][:200]
 
 
+def test_each_statement_names_one_license(spark):
+    result = found(spark, [f"{' '.join(FILLER)} {statement}. {' '.join(FILLER)}" for _, statement in licenses.STATEMENTS])
+    assert [(r.doc_id, r.license) for r in result] == [(i, name) for i, (name, _) in enumerate(licenses.STATEMENTS)]
+
+
+def test_versions_side_by_side(spark):
+    line = "This work is licensed under the GNU General Public License, version {}."
+    result = found(spark, [line.format(3), line.format(2), f"{line.format(2)} {line.format(3)} {line.format(3)}"])
+    assert [(r.doc_id, r.license) for r in result] == [
+        (0, "GPL-3.0"), (1, "GPL-2.0"), (2, "GPL-2.0"), (2, "GPL-3.0"), (2, "GPL-3.0")]
+
+
 def test_changed_words(spark):
     name, statement = licenses.STATEMENTS[-2]
     words = statement.split()
