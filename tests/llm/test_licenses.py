@@ -30,6 +30,22 @@ def test_each_statement_names_one_license(spark):
     assert [(r.doc_id, r.license) for r in result] == [(i, name) for i, (name, _) in enumerate(licenses.STATEMENTS)]
 
 
+def test_variants_and_other_licenses(spark):
+    opening = "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
+    terms = opening + """the following conditions are met:
+    1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+    2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+    disclaimer in the documentation and/or other materials provided with the distribution. """
+    names = """3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote
+    products derived from this software without specific prior written permission. """
+    disclaimer = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    texts = [terms + disclaimer, terms + names + disclaimer, "Licensed under CC BY-NC-SA 4.0.", "Licensed under CC BY-ND 4.0.",
+             "Licensed under CC0 1.0.", "Released under the ISC License.",
+             "It is licensed under the GNU Lesser General Public License, version 2.1."]
+    assert [(r.doc_id, r.license) for r in found(spark, texts)] == list(enumerate(
+        ["BSD-2-Clause", "BSD-3-Clause", "CC-BY-NC-SA-4.0", "CC-BY-ND-4.0", "CC0-1.0", "ISC", "LGPL-2.1"]))
+
+
 def test_versions_side_by_side(spark):
     line = "This work is licensed under the GNU General Public License, version {}."
     result = found(spark, [line.format(3), line.format(2), f"{line.format(2)} {line.format(3)} {line.format(3)}"])
