@@ -11,10 +11,12 @@ meet, everything before that point is final and leaves the window.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import struct
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,17 +27,24 @@ from emporium.llm.words import slices
 SPACE = "▁"
 # No piece goes on from a letter into white space, so all paths meet before these runs.
 RUN = re.compile(f"{SPACE}+[^{SPACE}]*")
-# Runs whose ids a task remembers, and the most characters of such a run.
-REMEMBERED_RUNS = 500_000
+# Runs whose ids a worker remembers until twice as many have come without them, and the most characters of such a run.
+REMEMBERED_RUNS = 400_000
 REMEMBERED_LENGTH = 40
+# Pairs of neighbouring pieces that a worker has tried and remembers.
+REMEMBERED_PAIRS = 1_000_000
 NEVER = float("-inf")
 
 
 class PieceModel:
-    """A SentencePiece model of merged pairs with byte pieces for unknown characters."""
+    """A SentencePiece model of merged pairs with byte pieces for unknown characters.
+
+    The pieces of such a model have whole numbers as scores, the order of their merges. Models
+    with other scores choose pieces by probability; they raise a ValueError.
+    """
 
     def __init__(self, path: str) -> None:
         model = SentencePieceProcessor(model_file=path)
+        packed = struct.Struct("<i").pack
         self.ids, self.score, self.content = {}, {}, []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
@@ -45,18 +54,26 @@ class PieceModel:
                 self.content.append(b"")
             else:
                 self.content.append(piece.replace(SPACE, " ").encode())
-                self.ids[piece], self.score[piece] = [i], model.get_score(i)
-        self.byte = [model.piece_to_id(f"<0x{value:02X}>") for value in range(256)]
+                self.ids[piece], self.score[piece] = packed(i), model.get_score(i)
+        if not all(score.is_integer() for score in self.score.values()):
+            raise ValueError(f"{path} is no model of merged pairs")
+        self.byte = [packed(model.piece_to_id(f"<0x{value:02X}>")) for value in range(256)]
         self.longest = max(map(len, self.ids))
-        # Lengths of pieces by their last two characters, longest first.
+        # Lengths of pieces by their last three and last two characters, longest first.
         sizes: dict[str, set[int]] = {}
         for piece in self.ids:
-            sizes.setdefault(piece[-2:], {1}).add(len(piece))
+            if len(piece) > 1:
+                sizes.setdefault(piece[-3:], {1}).add(len(piece))
+                if piece[-2:] in self.ids:
+                    sizes[piece[-3:]].add(2)
         self.sizes = {end: sorted(found, reverse=True) for end, found in sizes.items()}
         self.crossing = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.ids)
         self.made: dict[str, list[tuple[float, str, str]]] = {}
-        self.fitting: dict[tuple[str, str], bool] = {}
-        self.known: dict[str, list[int]] = {}
+        # By piece, whether it goes with each piece before it that has been tried.
+        self.fitting: dict[str, dict[str, bool]] = {piece: {} for piece in self.ids}
+        self.pairs = 0
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merges(self, piece: str) -> list[tuple[float, str, str]]:
         """The merges that make ``piece`` from characters, best score first, then leftmost.
@@ -75,12 +92,14 @@ class PieceModel:
 
     def fits(self, before: str, piece: str) -> bool:
         """Whether merging leaves ``before`` (empty at the start) and ``piece`` side by side."""
-        pair = before, piece
-        if pair not in self.fitting:
-            if len(self.fitting) >= REMEMBERED_RUNS:
-                self.fitting.clear()
-            self.fitting[pair] = self._apart(self.merges(before), self.merges(piece)) if before else bool(self.merges(piece))
-        return self.fitting[pair]
+        if self.pairs >= REMEMBERED_PAIRS:
+            self.pairs = 0
+            for tried in self.fitting.values():
+                tried.clear()
+        self.pairs += 1
+        fits = self._apart(self.merges(before), self.merges(piece)) if before else bool(self.merges(piece))
+        self.fitting.setdefault(piece, {})[before] = fits
+        return fits
 
     def _apart(self, left: list[tuple[float, str, str]], right: list[tuple[float, str, str]]) -> bool:
         """Go through the merges of two neighbours in order; none across their boundary may come first."""
@@ -95,21 +114,33 @@ class PieceModel:
             i, j = (i + 1, j) if one >= two else (i, j + 1)
         return False
 
-    def pieces(self, text: str) -> Iterator[str]:
-        """The pieces of ``text``, given out as soon as no later character can change them."""
-        last, begin = [""], 0  # last piece up to each boundary of the window, and where the window begins
-        for end in range(1, len(text) + 1):
-            for size in self.sizes.get(text[max(0, end - 2):end], (1,)):
-                if size > end - begin:
+    def _go_on(self, last: list[str], text: str) -> None:
+        """Add the last piece up to each further boundary of ``text`` to ``last``."""
+        sizes, fitting, single = self.sizes, self.fitting, (1,)
+        for end in range(len(last), len(text) + 1):
+            near = text[end - 3:end] if end > 2 else text[:end]
+            for size in sizes.get(near) or sizes.get(near[-2:], single):
+                if size > end:
                     continue
                 piece = text[end - size:end]
-                if (size == 1 or piece in self.ids) and self.fits(last[-size], piece):
+                if piece in fitting:
+                    fits = fitting[piece].get(last[-size])
+                elif size > 1:
+                    continue
+                else:
+                    fits = None
+                if fits or fits is None and self.fits(last[-size], piece):
                     last.append(piece)
                     break
-            if len(last) % (4 * self.longest) == 0:
-                final = self._meeting(last)
-                yield from self._path(last, final)
-                last, begin = last[final:], begin + final
+
+    def pieces(self, text: str) -> Iterator[str]:
+        """The pieces of ``text``, given out as soon as no later character can change them."""
+        last, begin = [""], 0  # last piece up to each boundary of the window, and where the window begins
+        while begin + len(last) <= len(text):
+            self._go_on(last, text[begin:begin + len(last) + 4 * self.longest])
+            final = self._meeting(last) if len(last) > self.longest else 0
+            yield from self._path(last, final)
+            last, begin = last[final:], begin + final
         yield from self._path(last, len(last) - 1)
 
     def _meeting(self, last: list[str]) -> int:
@@ -129,23 +160,42 @@ class PieceModel:
             end -= len(last[end])
         return path[::-1]
 
-    def _run_ids(self, run: str) -> list[int]:
-        if run in self.known:
-            return self.known[run]
-        ids = list(chain.from_iterable(
-            self.ids.get(piece) or [self.byte[value] for value in piece.encode()] for piece in self.pieces(run)))
-        if len(run) <= REMEMBERED_LENGTH:
-            if len(self.known) >= REMEMBERED_RUNS:
-                self.known.clear()
-            self.known[run] = ids
+    def _ids(self, pieces: Iterable[str]) -> bytes:
+        return b"".join([self.ids.get(piece) or b"".join([self.byte[value] for value in piece.encode()])
+                         for piece in pieces])
+
+    def _remember(self, runs: Iterable[str]) -> None:
+        """Find the ids of short runs in alphabetical order: each starts where it differs from the one before."""
+        last, before = [""], ""
+        for run in sorted(runs):
+            if run in self.older:
+                self.known[run] = self.older[run]
+                continue
+            while not run.startswith(before):
+                before = before[:-1]
+            del last[len(before) + 1:]
+            self._go_on(last, run)
+            self.known[run], before = self._ids(self._path(last, len(run))), run
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, as little-endian 32-bit integers."""
+        spaced = [SPACE + text.replace(" ", SPACE) if text else "" for text in texts]
+        if self.crossing:
+            return [self._ids(self.pieces(text)) for text in spaced]
+        runs = [RUN.findall(text) for text in spaced]
+        if len(self.known) >= REMEMBERED_RUNS:
+            self.known, self.older = {}, self.known
+        fresh = set(chain.from_iterable(runs)) - self.known.keys()
+        long = [run for run in fresh if len(run) > REMEMBERED_LENGTH]
+        self._remember(fresh.difference(long))
+        self.known.update((run, self._ids(self.pieces(run))) for run in long)
+        ids = [b"".join(map(self.known.__getitem__, found)) for found in runs]
+        for run in long:
+            del self.known[run]
         return ids
 
     def encode(self, text: str) -> list[int]:
-        if not text:
-            return []
-        text = SPACE + text.replace(" ", SPACE)
-        runs = [text] if self.crossing else RUN.findall(text)
-        return list(chain.from_iterable(map(self._run_ids, runs)))
+        return np.frombuffer(self.encode_all([text])[0], "<i4").tolist()
 
     def decode(self, ids: list[int]) -> str:
         return b"".join([self.content[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
@@ -168,9 +218,10 @@ def encode(docs: DataFrame, model_path: str) -> DataFrame:
         model = piece_model(model_path)
         for batch in batches:
             for part in slices(batch):
-                ids = [model.encode(text or "") for text in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.list_(pa.int32()))],
-                                                 ["doc_id", "ids"])
+                found = model.encode_all([text or "" for text in part.column("text").to_pylist()])
+                ends = np.cumsum([0, *map(len, found)], dtype=np.int32) // 4
+                ids = pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), "<i4"))
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), ids], ["doc_id", "ids"])
 
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     return docs.mapInArrow(encoded, "doc_id long, ids array<int>")
