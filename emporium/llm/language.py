@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from emporium.llm.storage import bound_batches
 from emporium.llm.words import slices, text_bytes
 
 ORDER = 3
@@ -138,6 +139,7 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
     np.savez(packed, costs=trees.costs, nodes=trees.nodes, symbols=trees.symbols)
     shared = spark.sparkContext.broadcast((trees.languages, trees.k, packed.getvalue()))
     given = docs.columns
+    mark = "_".join(["lettered", *given])  # unlike any column
     schema = docs.schema.add("lang_pred", "string").add("score", "double")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,12 +153,13 @@ def identify(docs: DataFrame, trees: ContextTrees | None) -> DataFrame:
                 bits = frozen.bits(part.column("text"))
                 best = bits.argmin(axis=1)
                 odds = np.exp2(np.maximum(bits.min(axis=1)[:, None] - bits, -1000)).sum(axis=1)
-                lettered = part.column("_lettered").to_numpy(zero_copy_only=False)
+                lettered = part.column(mark).to_numpy(zero_copy_only=False)
                 pred = np.where(lettered, names[best], UNKNOWN)
                 columns = [part.column(c) for c in given]
                 yield pa.RecordBatch.from_arrays(
                     [*columns, pa.array(pred, pa.string()), pa.array(np.where(lettered, 1 / odds, 0.0))],
                     schema.names)
 
+    bound_batches(spark)
     lettered = F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
-    return docs.withColumn("_lettered", lettered).mapInArrow(score, schema)
+    return docs.withColumn(mark, lettered).mapInArrow(score, schema)

@@ -14,11 +14,14 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from emporium.llm.storage import bound_batches
 from emporium.llm.tokens import word_memory
 from emporium.llm.words import slices
 
 PIECE_SCHEMA = ("doc_id long, start long, length long, doc_tokens long, "
                 "sequence_id long, offset long, ids binary")
+# Bytes of ids that a task gathers before it returns them.
+RESULT_BYTES = 2 << 20
 # Partly filled sequences a task holds before it closes them.
 MOST_OPEN = 4096
 
@@ -114,18 +117,20 @@ def pack(docs: DataFrame, tokenizer_path: str, length: int = 2048, end_id: int =
                     for doc, a, b in zip(part.column("doc_id").to_pylist(), starts[:-1], starts[1:]):
                         yield doc, np.concatenate([ids[a:b], end])
 
-        number, rows = TaskContext.get().partitionId() << 36, []
+        number, rows, held = TaskContext.get().partitionId() << 36, [], 0
         for sequence in sequences(documents(), length):
             offset = 0
             for doc, start, total, ids in sequence:
                 rows.append((doc, start, len(ids), total, number, offset, ids.astype("<u4").tobytes()))
                 offset += len(ids)
             number += 1
-            if len(rows) > 2000:
+            held += 4 * offset
+            if held > RESULT_BYTES:
                 yield _batch(rows)
-                rows = []
+                rows, held = [], 0
         yield _batch(rows)
 
+    bound_batches(docs.sparkSession)
     return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(packed, PIECE_SCHEMA)
 
 

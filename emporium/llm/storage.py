@@ -10,6 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 from emporium.session import checkpoint_root, has_checkpoint_dir
 
 
+# Bytes of an Arrow batch between Spark and Python; a task holds a few of them at a time.
+BATCH_BYTES = 4 << 20
+
+
+def bound_batches(spark: SparkSession) -> None:
+    """Let batches of rows that hold whole texts end by their size; by default they end after 10,000 rows."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
 def shared_root(spark: SparkSession) -> str:
     """The cluster's checkpoint folder; a fresh local one is set where the session names none."""
     if not has_checkpoint_dir(spark):
@@ -22,10 +31,11 @@ class Scratch:
 
     Writing a table cuts its lineage: a lost executor costs the tasks that
     read it, not the work before it. ``drop`` removes a table that this
-    instance wrote, once nothing will read it again.
+    instance wrote, once nothing will read it again. Batches of these jobs are bounded by their size.
     """
 
     def __init__(self, spark: SparkSession, label: str) -> None:
+        bound_batches(spark)
         self.spark = spark
         self.root = f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
         self._written: dict[int, str] = {}

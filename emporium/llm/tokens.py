@@ -14,7 +14,9 @@ from tokenizers import Tokenizer
 from emporium.llm.words import text_bytes, word_hashes
 
 # Words whose ids a Python worker remembers from one run of texts to the next.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
+# Bytes of new words that go to the tokenizer in one call; it needs a few hundred times as much memory.
+RUN_BYTES = 64 << 10
 # Marks that always start a new token after a letter.
 MARKS = b".,;:!?"
 
@@ -59,8 +61,7 @@ class WordMemory:
         if not known.all():
             data = text_bytes(column)[0].tobytes()
             stops = np.append(first, len(data))
-            fresh = [data[stops[i]:stops[i + 1]] for i in index[~known].tolist()]
-            ids = np.array(self._ids(f" {self.mark} ".encode().join(fresh).decode() + f" {self.mark}"), np.uint32)
+            ids = self._divided([data[stops[i]:stops[i + 1]] for i in index[~known].tolist()])
             ends = np.flatnonzero(ids == self.divider)
             begins[~known] = len(table) + np.concatenate([[0], ends[:-1] + 1])
             counts[~known] = ends - np.concatenate([[0], ends[:-1] + 1])
@@ -71,6 +72,14 @@ class WordMemory:
         self._remember(unique, known, begins, counts, table)
         return result, ends[starts]
 
+    def _divided(self, words: list[bytes]) -> np.ndarray:
+        """Ids of ``words`` in a row, each followed by the divider."""
+        mark = f" {self.mark} ".encode()
+        runs = np.cumsum([len(word) for word in words]) // RUN_BYTES
+        cuts = [0, *(np.flatnonzero(np.diff(runs)) + 1).tolist(), len(words)]
+        return np.concatenate([np.array(self._ids((mark.join(words[a:b]) + mark).decode()), np.uint32)
+                               for a, b in zip(cuts, cuts[1:])])
+
     def _remember(self, unique, known, begins, counts, table) -> None:
         if len(self.hashes) + int((~known).sum()) <= REMEMBERED_WORDS:
             old = np.ones(len(self.hashes), bool)
