@@ -11,6 +11,7 @@ from emporium.llm import (
     fingerprints,
     language,
     licenses,
+    mixing,
     ngram_join,
     packing,
     pages,
@@ -92,3 +93,13 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def license_statements(spark: SparkSession, folder: str) -> DataFrame:
     """Every statement of a public license in the documents."""
     return licenses.scan(_table(spark, folder, "documents"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix whose sources weigh 3, 1, 2, 3, ... in alphabetical order.
+
+    The mix has half as many words again as the documents, each taken twice at most.
+    """
+    docs = _table(spark, folder, "documents")
+    return mixing.taken(docs, mixing.weights_in_turn(docs, (3, 1, 2))).select(
+        "doc_id", "size", "source_size", "target", "taken", "source", "first_position")
