@@ -16,6 +16,7 @@ from emporium.llm import (
     packing,
     pages,
     repeats,
+    search,
     sentences,
     token_files,
     vectors,
@@ -103,3 +104,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     return mixing.taken(docs, mixing.weights_in_turn(docs, (3, 1, 2))).select(
         "doc_id", "size", "source_size", "target", "taken", "source", "first_position")
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    return search.search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"), k=20)
