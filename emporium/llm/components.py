@@ -16,6 +16,7 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
     contracts the graph to the ends, which at least halves it. Ids without a
     link to another id, and links with a null end, are left out.
     """
+    result_scratch, scratch = scratch, Scratch(scratch.spark, "components")
     edges = scratch.keep(links.select("a", "b").where("a <> b").distinct(), "links")
     result = None
     while not edges.isEmpty():
@@ -50,4 +51,6 @@ def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
             result = scratch.keep(joined, "roots")
     if result is None:
         result = edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
-    return result.select("id", F.col("root").alias("component"))
+    found = result_scratch.keep(result.select("id", F.col("root").alias("component")), "components")
+    scratch.clear()
+    return found

@@ -212,14 +212,16 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     met = keys.select(F.col("doc_id").alias("b"), before.alias("a")).where("a < b").distinct()
     met = scratch.keep(met, "met")
     leader = same.distinct()
-    met = (met.join(leader.toDF("a", "leader_a"), "a").join(leader.toDF("b", "leader_b"), "b")
-           .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
-    clusters = connected_components(met, scratch).toDF("doc_id", "cluster")
+    pairs = (met.join(leader.toDF("a", "leader_a"), "a").join(leader.toDF("b", "leader_b"), "b")
+             .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
+    grouped = connected_components(pairs, scratch)
+    clusters = grouped.toDF("doc_id", "cluster")
 
     sized = clusters.join(copies.select("doc_id", "n_shingles"), "doc_id")
     blocks = sized.groupBy("cluster").agg(F.ceil(F.greatest(
         F.sum("n_shingles") / BLOCK_SHINGLES, F.count("*") / BLOCK_DOCUMENTS)).cast("int").alias("blocks"))
     members = scratch.keep(clusters.join(blocks, "cluster"), "members")
+    scratch.drop(met, grouped)
     sets = docs.join(members, "doc_id").select("doc_id", "text", "cluster", "blocks").mapInArrow(
         lambda batches: _sets(batches, size), "doc_id long, cluster long, blocks int, shingles binary")
     own = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
@@ -229,5 +231,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     links = (paired.repartition("cluster", "pair").sortWithinPartitions("cluster", "pair")
              .mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
     found = connected_components(same.toDF("b", "a").union(links.select("b", "a")), scratch)
+    scratch.drop(same, members)
     return profiles.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

@@ -330,6 +330,7 @@ def without_repeats(docs: DataFrame, carry: list[str] | None = None, whole_chara
     spans = dealt.sortWithinPartitions("bucket", "doc_id", "text_key", "start").mapInArrow(_repeated_spans, SPAN_SCHEMA)
     spans = spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     found = scratch.keep(leaders.join(spans, "text_key", "left"), "spans")
+    scratch.drop(leaders, shared)
     copy = F.coalesce("doc_id", F.lit(LAST)) != F.col("first")
     rest = docs.join(found, "text_key").select("doc_id", "text", copy.alias("copy"), "spans", "carried")
     schema = docs.select("doc_id", "carried").schema

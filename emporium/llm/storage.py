@@ -55,6 +55,13 @@ class Scratch:
         for table in tables:
             path = self._written.pop(id(table), None)
             if path:
-                jvm_path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
-                conf = self.spark._jsc.hadoopConfiguration()
-                jvm_path.getFileSystem(conf).delete(jvm_path, True)
+                self._delete(path)
+
+    def clear(self) -> None:
+        """Remove all tables of this instance, once nothing will read them again."""
+        self._written.clear()
+        self._delete(self.root)
+
+    def _delete(self, path: str) -> None:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(path)
+        path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
