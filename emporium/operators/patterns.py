@@ -79,6 +79,24 @@ def previous_in_sequence(
     )
 
 
+def sums_before(rows: DataFrame, group_col: str, time_col: str, values: Sequence[str], bucket_seconds: int = 3600) -> DataFrame:
+    """``rows`` with each of ``values`` replaced by its sum over the group's rows of strictly earlier times.
+
+    Only rows of one group and time bucket are sorted together; what earlier buckets hold comes
+    from one row of sums for each, so a group with a large share of all rows is spread over many tasks.
+    """
+    rows = rows.withColumn("_time", F.unix_micros(time_col))
+    rows = rows.withColumn("_bucket", F.floor(F.col("_time") / (bucket_seconds * 1_000_000)))
+    inner = Window.partitionBy(group_col, "_bucket").orderBy("_time").rangeBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy(group_col).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    buckets = rows.groupBy(group_col, "_bucket").agg(*(F.sum(v).alias(v) for v in values))
+    buckets = buckets.select(group_col, "_bucket", *(F.coalesce(F.sum(v).over(earlier), F.lit(0)).alias(f"_{v}") for v in values))
+    within = rows.select(*(c for c in rows.columns if c not in values), *(
+        F.coalesce(F.sum(v).over(inner), F.lit(0)).alias(v) for v in values))
+    summed = within.join(buckets, [group_col, "_bucket"])
+    return summed.withColumns({v: F.col(v) + F.col(f"_{v}") for v in values}).drop("_time", "_bucket", *(f"_{v}" for v in values))
+
+
 def broadcast_if_bounded(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import marts, orders, reports
+from emporium.operators import marts, orders, reports, sellers
 from emporium.plans.models import ModelSet
 
 
@@ -191,3 +191,15 @@ def seller_delivery_performance(spark: SparkSession, source_dir: str) -> DataFra
     """Delivered orders and lateness against the estimate per seller."""
     m = _models(spark, source_dir)
     return reports.seller_delivery_performance(m.stg_order_items, m.int_orders_enriched)
+
+
+def allocate_payments_to_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was paid for each order, split among its sellers to the cent."""
+    raw = _models(spark, source_dir).raw
+    return sellers.allocate_payments(raw.order_items, raw.order_payments)
+
+
+def seller_history_at_purchase(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What was known about each seller when an order was placed."""
+    raw = _models(spark, source_dir).raw
+    return sellers.history_at_purchase(orders.latest_versions(raw.orders), raw.order_items, raw.order_reviews)

@@ -22,7 +22,7 @@ from emporium.plans.models import (
 from emporium.schemas import RAW_TABLES
 from emporium.session import configure
 from emporium.sources.catalog import (
-    ensure_database, layer_database, point_table, publish_view, replace_table, replace_table_counted,
+    ensure_database, fresh_table, layer_database, point_table, publish_view, replace_table, replace_table_counted,
     table_comment,
 )
 from emporium.sources.files import ingest_folder
@@ -175,6 +175,26 @@ def publish_documented(spark: SparkSession, base: str = DEFAULT_BASE) -> DataFra
     return documented_model_comments(spark, base)
 
 
+def reload_tables(tables: dict[str, DataFrame], base: str = DEFAULT_BASE, root: str | None = None) -> DataFrame:
+    """Replace tables of database ``base`` by a delivery whose columns may differ; report what changed.
+
+    Each table is switched in one step, so readers find the old rows and columns or the new ones. Returns table_name,
+    row_count and the names of removed, added and retyped columns, sorted; a new table has only added ones.
+    """
+    rows = []
+    for table, df in tables.items():
+        name = f"{base}.{table}"
+        exists = df.sparkSession.catalog.tableExists(name)
+        before = dict(fresh_table(df.sparkSession, name).dtypes) if exists else {}
+        written, count = replace_table_counted(df, name, root=root, columns_may_change=True)
+        after = dict(written.dtypes)
+        rows.append((table, count, sorted(before.keys() - after.keys()), sorted(after.keys() - before.keys()),
+                     sorted(c for c in before.keys() & after.keys() if before[c] != after[c])))
+    return df.sparkSession.createDataFrame(
+        rows, "table_name string, row_count bigint, columns_removed array<string>, "
+              "columns_added array<string>, columns_retyped array<string>")
+
+
 # Jobs over a folder of raw Parquet tables.
 
 def build_warehouse_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,13 +268,10 @@ def run_elt(
             try:
                 results.append((step, "succeeded", action()))
                 break
-            except DataTestsFailed as failed:
-                results.append((step, "failed", int(failed.args[0])))
-                stopped = True
-                break
-            except Exception:
+            except Exception as error:
                 log.exception("step %s failed (attempt %d)", step, attempt + 1)
                 if attempt == retries:
-                    results.append((step, "failed", None))
+                    failed = int(error.args[0]) if isinstance(error, DataTestsFailed) else None
+                    results.append((step, "failed", failed))
                     stopped = True
     return spark.createDataFrame(results, "step string, status string, items bigint")

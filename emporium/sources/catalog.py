@@ -4,11 +4,16 @@ Tables are stored as Parquet below the session's warehouse folder. A replace
 writes a new version folder first and only then points the catalog entry at
 it, so a failed write leaves the previous table readable (a plain overwrite
 deletes the old files before the new ones exist).
+
+A catalog can't change the columns and the folder of a table in one step. Tables whose columns may
+change from load to load are therefore views over their current version: redefining a
+view changes both at once, and readers find the old or the new table at any moment.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import time
 import uuid
 from collections.abc import Callable
@@ -46,6 +51,30 @@ def table_location(spark: SparkSession, name: str, root: str | None = None) -> s
     return f"{(root or warehouse_root(spark)).rstrip('/')}/{database}.db/{table}"
 
 
+# By the folder of their table, the versions that this process has written, oldest first: "writing",
+# "published" once the catalog has pointed to them, or "stopped".
+_written: dict[str, dict[str, str]] = {}
+
+
+def new_version(spark: SparkSession, name: str, root: str | None = None) -> str:
+    """A folder for another version of table ``name``; nothing is written yet."""
+    folder = table_location(spark, name, root)
+    path = f"{folder}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    _written.setdefault(folder, {})[path] = "writing"
+    return path
+
+
+def stop_writing(spark: SparkSession, name: str, root: str | None = None) -> None:
+    """Give up the versions of table ``name`` that this process has begun but not published."""
+    versions = _written.get(table_location(spark, name, root), {})
+    versions.update({path: "stopped" for path, state in versions.items() if state == "writing"})
+
+
+def written_versions(spark: SparkSession, name: str, root: str | None = None) -> dict[str, str]:
+    """The versions of table ``name`` that this process has written and not removed, oldest first, with their states."""
+    return _written.setdefault(table_location(spark, name, root), {})
+
+
 def replace_table(
     df: DataFrame,
     name: str,
@@ -53,21 +82,26 @@ def replace_table(
     root: str | None = None,
     comment: str | None = None,
     partition_by: list[str] | None = None,
+    columns_may_change: bool = False,
 ) -> DataFrame:
     """Write ``df`` as a new version of table ``name`` and switch the catalog to it.
 
-    Returns the table as read back from the catalog.
+    With ``columns_may_change`` a new table is a view over its version, which later loads can
+    replace by one with other columns in one step. Returns the table as read back from the catalog.
     """
     spark = df.sparkSession
     database, _ = _split(name)
-    version = f"v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    path = f"{table_location(spark, name, root)}/{version}"
+    path = new_version(spark, name, root)
     writer = df.write.mode("errorifexists").format("parquet")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.save(path)
-    ensure_database(spark, database)
-    point_table(spark, name, path, comment=comment)
+    try:
+        writer.save(path)
+        ensure_database(spark, database)
+        point_table(spark, name, path, comment=comment, columns_may_change=columns_may_change)
+    except BaseException:
+        stop_writing(spark, name, root)
+        raise
     if partition_by:
         spark.sql(f"MSCK REPAIR TABLE {_quote(name)}")
     return spark.table(_quote(name))
@@ -87,20 +121,62 @@ def replace_table_counted(df: DataFrame, name: str, **options) -> tuple[DataFram
     return written, int(seen.get["rows"])
 
 
-def point_table(spark: SparkSession, name: str, path: str, *, comment: str | None = None) -> None:
-    """(Re)register ``name`` as an external Parquet table over ``path``.
+def point_table(spark: SparkSession, name: str, path: str, *, comment: str | None = None,
+                columns_may_change: bool = False) -> None:
+    """(Re)register ``name`` as an external Parquet table over ``path``, or as a view with ``columns_may_change``.
 
-    A table that keeps its columns is switched in one catalog change, so readers find either the
-    old rows or the new ones. One whose columns change, or a partitioned one, is
+    A view, and a table that keeps its columns, is switched in one catalog change, so readers find
+    either the old rows or the new ones. Any other table whose columns change, or a partitioned one, is
     dropped and created again.
     """
     path = qualified_path(path)
+    exists = spark.catalog.tableExists(_quote(name))
+    if is_view(spark, name) if exists else columns_may_change:
+        _point_view(spark, name, path, comment)
+    else:
+        _point_table(spark, name, path, comment)
+    _published(path)
+
+
+def _published(path: str) -> None:
+    for versions in _written.values():
+        if path in versions:
+            versions[path] = "published"
+
+
+def is_view(spark: SparkSession, name: str) -> bool:
+    return spark.catalog.getTable(_quote(name)).tableType == "VIEW"
+
+
+def _point_view(spark: SparkSession, name: str, path: str, comment: str | None) -> None:
+    quoted = ["`" + part.replace("`", "``") + "`" for part in [path, *spark.read.parquet(path).columns]]
+    text = f"SELECT {', '.join(quoted[1:])} FROM parquet.{quoted[0]}"
+    if spark.catalog.tableExists(_quote(name)):
+        spark.sql(f"ALTER VIEW {_quote(name)} AS {text}")
+        if comment is not None:
+            spark.sql(f"ALTER VIEW {_quote(name)} SET TBLPROPERTIES ('comment' = {_literal(comment)})")
+    else:
+        spark.sql(f"CREATE VIEW {_quote(name)} COMMENT {_literal(comment or '')} AS {text}")
+
+
+def _literal(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def current_folder(spark: SparkSession, name: str) -> str | None:
+    """The folder that table ``name``, or the view over its current version, reads; None for any other view."""
+    described = {r[0]: r[1] for r in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()}
+    if described.get("Type") != "VIEW":
+        return described.get("Location")
+    found = re.search(r"FROM parquet\.`((?:[^`]|``)+)`$", described["View Text"])
+    return found and found[1].replace("``", "`")
+
+
+def _point_table(spark: SparkSession, name: str, path: str, comment: str | None) -> None:
     if spark.catalog.tableExists(_quote(name)) and _same_columns(spark, name, path):
-        location = path.replace("\\", "\\\\").replace("'", "\\'")
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
+        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION {_literal(path)}")
         if comment is not None:
-            text = comment.replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"COMMENT ON TABLE {_quote(name)} IS '{text}'")
+            spark.sql(f"COMMENT ON TABLE {_quote(name)} IS {_literal(comment)}")
         spark.catalog.refreshTable(_quote(name))
         return
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
@@ -123,7 +199,10 @@ def append_table(df: DataFrame, name: str, *, root: str | None = None) -> int:
         columns = spark.table(_quote(name)).columns
         if len(df.columns) != len(columns):
             raise ValueError(f"{name} has the columns {columns}, the rows to append {df.columns}")
-        df.select(*columns).write.mode("append").insertInto(_quote(name))
+        if is_view(spark, name):
+            df.select(*columns).write.mode("append").parquet(current_folder(spark, name))
+        else:
+            df.select(*columns).write.mode("append").insertInto(_quote(name))
     else:
         path = f"{table_location(spark, name, root)}/append-{uuid.uuid4().hex[:8]}"
         df.write.mode("errorifexists").format("parquet").save(path)
@@ -138,8 +217,7 @@ def publish_view(spark: SparkSession, name: str, sql_text: str, *, comment: str
     ensure_database(spark, database)
     comment_clause = ""
     if comment:
-        escaped = comment.replace("\\", "\\\\").replace("'", "\\'")
-        comment_clause = f" COMMENT '{escaped}'"
+        comment_clause = f" COMMENT {_literal(comment)}"
     spark.sql(f"CREATE OR REPLACE VIEW {_quote(name)}{comment_clause} AS {sql_text}")
 
 
@@ -190,7 +268,7 @@ def upsert_bucketed(
     """
     spark = updates.sparkSession
     updates = updates.withColumn(BUCKET_COLUMN, key_bucket(keys, buckets))
-    version = f"{table_location(spark, name, root)}/v{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
+    version = new_version(spark, name, root)
     database, _ = _split(name)
     if not spark.catalog.tableExists(_quote(name)):
         updates.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(version)
@@ -210,6 +288,7 @@ def upsert_bucketed(
         location = f"{version}/{BUCKET_COLUMN}={bucket}"
         spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
         spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION '{location}'")
+    _published(version)
     return fresh_table(spark, name)
 
 

@@ -10,7 +10,6 @@ because ``count()`` alone does not parse the columns.
 from __future__ import annotations
 
 import re
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from emporium.schemas import RAW_SCHEMAS
-from emporium.sources.catalog import point_table, replace_table, table_location
+from emporium.sources.catalog import new_version, point_table, replace_table, stop_writing
 
 # A NULL is an unquoted empty field; a quoted empty field stays an empty string.
 CSV_OPTIONS = {
@@ -96,7 +95,7 @@ def stage_csv(
     spark = df.sparkSession
     seen = Observation(f"rows_{table}")
     counted = df.observe(seen, F.count(F.lit(1)).alias("rows"))
-    path = f"{table_location(spark, f'{database}.{table}', root)}/load-{uuid.uuid4().hex}"
+    path = new_version(spark, f"{database}.{table}", root)
     counted.write.mode("errorifexists").parquet(path)
     return path, int(seen.get["rows"])
 
@@ -140,11 +139,16 @@ def ingest_folder(
 
     # A multi-line CSV file is read by one task, so files are staged as
     # concurrent Spark jobs to keep every core busy.
-    with ThreadPoolExecutor(max_workers=max(1, min(parallel_files, len(targets)))) as pool:
-        staged = list(pool.map(stage, targets.items()))
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, min(parallel_files, len(targets)))) as pool:
+            staged = list(pool.map(stage, targets.items()))
+    except BaseException:
+        for table in targets:
+            stop_writing(spark, f"{database}.{table}", root)
+        raise
     spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
     for loaded in staged:
-        point_table(spark, f"{database}.{loaded.table_name}", loaded.path)
+        point_table(spark, f"{database}.{loaded.table_name}", loaded.path, columns_may_change=True)
     return spark.createDataFrame(
         [(t.table_name, t.row_count) for t in staged], "table_name string, row_count bigint"
     )
@@ -168,7 +172,7 @@ def load_uri(
     else:
         raise ValueError(f"unsupported format {fmt!r}")
     seen = Observation(f"rows_{fmt}")
-    written = replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), table, root=root)
+    written = replace_table(df.observe(seen, F.count(F.lit(1)).alias("rows")), table, root=root, columns_may_change=True)
     return written, int(seen.get["rows"])
 
 
