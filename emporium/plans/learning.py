@@ -6,11 +6,12 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from emporium.operators import approx, learning, marts, orders, reports, similarity
+from emporium.operators import approx, forecast, learning, marts, orders, reports, similarity
 from emporium.plans.models import ModelSet
 
 LATE_SPLIT = dt.datetime(2018, 6, 1)
 REVIEW_SPLIT = dt.datetime(2018, 5, 1)
+DEMAND_WEEKS = dt.date(2016, 10, 3), dt.date(2018, 7, 30)
 
 
 def approx_distinct_buyers_monthly(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -69,3 +70,15 @@ def low_review_score_classifier(spark: SparkSession, source_dir: str) -> DataFra
     m = ModelSet.open(spark, source_dir)
     examples = learning.low_score_examples(m.stg_order_reviews, orders.latest_versions(m.raw.orders))
     return learning.low_review_score_classifier(examples, REVIEW_SPLIT)
+
+
+def demand_by_week(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items ordered of each product category in each week."""
+    raw = ModelSet.open(spark, source_dir).raw
+    return forecast.weekly_demand(
+        orders.latest_versions(raw.orders), raw.order_items, raw.products, raw.product_category_translation)
+
+
+def category_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Items of each product category expected in the eight weeks from August 2018, beside the actual ones."""
+    return forecast.forecast_demand(demand_by_week(spark, source_dir), *DEMAND_WEEKS)
