@@ -211,6 +211,7 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
     before = F.lag("doc_id").over(Window.partitionBy("key").orderBy("doc_id"))
     met = keys.select(F.col("doc_id").alias("b"), before.alias("a")).where("a < b").distinct()
     met = scratch.keep(met, "met")
+    scratch.release()
     leader = same.distinct()
     pairs = (met.join(leader.toDF("a", "leader_a"), "a").join(leader.toDF("b", "leader_b"), "b")
              .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b")))
@@ -232,5 +233,6 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFr
              .mapInArrow(lambda batches: _links(batches, percent), "a long, b long"))
     found = connected_components(same.toDF("b", "a").union(links.select("b", "a")), scratch)
     scratch.drop(same, members)
+    scratch.release()
     return profiles.join(found.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))

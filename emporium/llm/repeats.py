@@ -322,6 +322,7 @@ def without_repeats(docs: DataFrame, carry: list[str] | None = None, whole_chara
         F.collect_set(F.when(F.col("texts") > COMMON, F.col("anchor"))).alias("common"),
         F.collect_set(F.when(F.col("inside"), F.col("anchor"))).alias("inner"))
     shared = scratch.keep(shared.join(leaders, "text_key"), "shared")
+    scratch.release()
 
     same = docs.withColumn("doc_id", F.coalesce("doc_id", F.lit(LAST)))
     sharing = same.join(shared.withColumnRenamed("first", "doc_id"), ["text_key", "doc_id"])
@@ -331,6 +332,7 @@ def without_repeats(docs: DataFrame, carry: list[str] | None = None, whole_chara
     spans = spans.groupBy("text_key").agg(F.collect_list(F.struct("begin", "end")).alias("spans"))
     found = scratch.keep(leaders.join(spans, "text_key", "left"), "spans")
     scratch.drop(leaders, shared)
+    scratch.release()
     copy = F.coalesce("doc_id", F.lit(LAST)) != F.col("first")
     rest = docs.join(found, "text_key").select("doc_id", "text", copy.alias("copy"), "spans", "carried")
     schema = docs.select("doc_id", "carried").schema

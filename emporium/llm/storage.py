@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import tempfile
 import uuid
 
@@ -57,6 +58,11 @@ class Scratch:
             if path:
                 self._delete(path)
 
+    def release(self) -> None:
+        """Free the disk that shuffles of finished jobs still take; Spark does so when its driver collects garbage."""
+        gc.collect()
+        self.spark._jvm.System.gc()
+
     def clear(self) -> None:
         """Remove all tables of this instance, once nothing will read them again."""
         self._written.clear()
