@@ -45,19 +45,23 @@ class PieceModel:
     def __init__(self, path: str) -> None:
         model = SentencePieceProcessor(model_file=path)
         packed = struct.Struct("<i").pack
-        self.ids, self.score, self.content = {}, {}, []
+        self.ids, self.score, content = {}, {}, []
         for i in range(model.get_piece_size()):
             piece = model.id_to_piece(i)
             if model.is_byte(i):
-                self.content.append(bytes([int(piece[3:5], 16)]))
+                content.append(bytes([int(piece[3:5], 16)]))
             elif model.is_control(i) or model.is_unknown(i) or model.is_unused(i):
-                self.content.append(b"")
+                content.append(b"")
             else:
-                self.content.append(piece.replace(SPACE, " ").encode())
+                content.append(piece.replace(SPACE, " ").encode())
                 self.ids[piece], self.score[piece] = packed(i), model.get_score(i)
         if not all(score.is_integer() for score in self.score.values()):
             raise ValueError(f"{path} is no model of merged pairs")
         self.byte = [packed(model.piece_to_id(f"<0x{value:02X}>")) for value in range(256)]
+        # The bytes of all pieces in a row, and where and how long each is.
+        self.spelled = np.frombuffer(b"".join(content), np.uint8)
+        self.lengths = np.array([len(piece) for piece in content])
+        self.begins = np.cumsum(self.lengths) - self.lengths
         self.longest = max(map(len, self.ids))
         # Lengths of pieces by their last three and last two characters, longest first.
         sizes: dict[str, set[int]] = {}
@@ -197,8 +201,16 @@ class PieceModel:
     def encode(self, text: str) -> list[int]:
         return np.frombuffer(self.encode_all([text])[0], "<i4").tolist()
 
+    def decode_all(self, ids: np.ndarray, starts: np.ndarray) -> list[str]:
+        """The texts whose ids stand in a row in ``ids``; ``starts`` says where each begins, and where the last ends."""
+        sizes = self.lengths[ids]
+        ends = np.concatenate([[0], np.cumsum(sizes)])
+        data = self.spelled[np.repeat(self.begins[ids] - ends[:-1], sizes) + np.arange(ends[-1])]
+        cuts = ends[starts].tolist()
+        return [data[a:b].tobytes().decode("utf-8", "replace").removeprefix(" ") for a, b in pairwise(cuts)]
+
     def decode(self, ids: list[int]) -> str:
-        return b"".join([self.content[i] for i in ids]).decode("utf-8", "replace").removeprefix(" ")
+        return self.decode_all(np.array(ids, np.int64), np.array([0, len(ids)]))[0]
 
 
 @lru_cache(maxsize=1)
@@ -239,7 +251,9 @@ def decode(encoded: DataFrame, model_path: str) -> DataFrame:
         for batch in batches:
             for start in range(0, batch.num_rows, 100):
                 part = batch.slice(start, 100)
-                texts = [model.decode(ids or []) for ids in part.column("ids").to_pylist()]
+                ids = part.column("ids")
+                starts = np.cumsum([0, *ids.value_lengths().fill_null(0).to_pylist()])
+                texts = model.decode_all(ids.flatten().to_numpy(), starts)
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(decoded, "doc_id long, ids array<int>, text string")
