@@ -124,6 +124,19 @@ def test_near_duplicates_match_brute_force(spark):
         assert j == pytest.approx(truth[pair])
 
 
+def test_messages_meet_without_their_texts(spark):
+    # Made-up messages of few common words, so that many meet without being near copies.
+    words = "bom produto entrega prazo loja caro correio troca".split()
+    texts = [" ".join(chosen) for size in (5, 6, 7) for chosen in itertools.combinations(words, size)]
+    sets = similarity.term_sets(spark.createDataFrame([(t,) for t in texts], "m string"), "m", 5)
+    pairs = similarity.near_duplicate_pairs(sets)
+    truth = {(a, b) for a, b in itertools.combinations(sorted(texts), 2) if _jaccard(set(a.split()), set(b.split())) >= 0.8}
+    got = {(r["message_a"], r["message_b"]) for r in pairs.collect()}
+    assert got <= truth and len(got) >= 0.9 * len(truth)
+    by_band = [line for line in pairs._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Generate explode" in line]
+    assert by_band and not any("text#" in line for line in by_band)
+
+
 def test_frequent_category_sets_match_brute_force(models):
     got = {tuple(r["items"]): r["orders"] for r in learning.frequent_category_sets(models.int_order_items_enriched).collect()}
     baskets = [
