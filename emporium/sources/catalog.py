@@ -19,7 +19,7 @@ import uuid
 from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from emporium.session import warehouse_root
@@ -248,6 +248,22 @@ def key_bucket(keys: list[str], buckets: int) -> Column:
     return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
 
 
+def _write_buckets(rows: DataFrame, path: str) -> None:
+    """Write ``rows`` partitioned by bucket, each bucket gathered first; else every task writes a file for every bucket."""
+    rows.repartition(BUCKET_COLUMN).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)
+
+
+def _replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
+    """``updates`` and the rows of ``current`` whose keys they don't have; a NULL key equals no other.
+
+    ``updates`` is read in one place only, because Spark finds a persisted micro-batch just once in a plan.
+    """
+    both = current.withColumn("_new", F.lit(False)).unionByName(updates.withColumn("_new", F.lit(True)))
+    replaced = F.max("_new").over(Window.partitionBy(BUCKET_COLUMN, *keys))
+    known = reduce(Column.__and__, (F.col(k).isNotNull() for k in keys))
+    return both.withColumn("_replaced", replaced & known).where("_new or not _replaced").drop("_new", "_replaced")
+
+
 def upsert_bucketed(
     updates: DataFrame,
     name: str,
@@ -271,18 +287,15 @@ def upsert_bucketed(
     version = new_version(spark, name, root)
     database, _ = _split(name)
     if not spark.catalog.tableExists(_quote(name)):
-        updates.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(version)
+        _write_buckets(updates, version)
         ensure_database(spark, database)
         point_table(spark, name, version)
         spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")
         return fresh_table(spark, name)
     touched = sorted(r[0] for r in updates.select(BUCKET_COLUMN).distinct().collect())
     current = fresh_table(spark, name).where(F.col(BUCKET_COLUMN).isin(touched))
-    if resolve is None:
-        merged = current.join(updates.select(*keys).distinct(), keys, "left_anti").unionByName(updates)
-    else:
-        merged = resolve(current, updates)
-    merged.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(version)
+    merged = resolve(current, updates) if resolve else _replace_rows(current, updates, keys)
+    _write_buckets(merged, version)
     for bucket in touched:
         spec = f"PARTITION ({BUCKET_COLUMN}={bucket})"
         location = f"{version}/{BUCKET_COLUMN}={bucket}"

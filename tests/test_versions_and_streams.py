@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from emporium.operators import versions
 from emporium.operators.orders import latest_versions
 from emporium.plans.versions import merge_order_batches, order_children
 from emporium.schemas import RAW_SCHEMAS
+from emporium.sources.catalog import upsert_bucketed
 from emporium.sources.raw import RawTables
 from emporium.streaming import jobs as streams
 from tests.golden import ROWS, golden_tables
@@ -119,6 +121,25 @@ def test_alerts_once_with_lowest_score(spark, scratch_dir):
     assert rows == [("r1", "o1", 1, _ts("2018-01-08 00:00:00"))]
 
 
+def test_upsert_writes_one_file_per_bucket_and_reads_its_rows_once(spark):
+    table, reads = f"upserts_{uuid.uuid4().hex[:8]}.numbers", spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    for value in (1, 2):
+        rows = spark.sparkContext.parallelize([(i, value) for i in range(500)] + [(None, value)], 4).mapPartitions(counted)
+        batch = spark.createDataFrame(rows, "id long, value int").persist()
+        out = upsert_bucketed(batch, table, ["id"])
+        batch.unpersist()
+    assert reads.value == 2 * 501
+    assert len(out.inputFiles()) == len({f.split("merge_bucket=")[1].split("/")[0] for f in out.inputFiles()})
+    assert sorted(map(tuple, out.where("id is not null").select("id", "value").collect())) == [(i, 2) for i in range(500)]
+    assert out.where("id is null").count() == 2
+
+
 def test_csv_landing_exactly_once(spark, scratch_dir, sf001):
     items = RawTables.open(spark, sf001).order_items
     landing, sink, ck = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ck"))
