@@ -296,11 +296,13 @@ def upsert_bucketed(
     current = fresh_table(spark, name).where(F.col(BUCKET_COLUMN).isin(touched))
     merged = resolve(current, updates) if resolve else _replace_rows(current, updates, keys)
     _write_buckets(merged, version)
-    for bucket in touched:
-        spec = f"PARTITION ({BUCKET_COLUMN}={bucket})"
-        location = f"{version}/{BUCKET_COLUMN}={bucket}"
-        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {spec} LOCATION '{location}'")
-        spark.sql(f"ALTER TABLE {_quote(name)} {spec} SET LOCATION '{location}'")
+    folders = {f"{BUCKET_COLUMN}={bucket}": f"{version}/{BUCKET_COLUMN}={bucket}" for bucket in touched}
+    known = {row[0] for row in spark.sql(f"SHOW PARTITIONS {_quote(name)}").collect()}
+    added = " ".join(f"PARTITION ({p}) LOCATION {_literal(folder)}" for p, folder in folders.items() if p not in known)
+    if added:
+        spark.sql(f"ALTER TABLE {_quote(name)} ADD IF NOT EXISTS {added}")
+    for partition in sorted(known & set(folders)):
+        spark.sql(f"ALTER TABLE {_quote(name)} PARTITION ({partition}) SET LOCATION {_literal(folders[partition])}")
     _published(version)
     return fresh_table(spark, name)
 
