@@ -177,3 +177,18 @@ def test_segments_cover_every_person(spark, sf001, models):
     persons = report_jobs.customer_rfm(spark, sf001)
     assert segments.count() == persons.count()
     assert segments.select("segment").distinct().count() > 1
+
+
+def test_segments_read_the_persons_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    persons = [(f"p{i}", i % 90, 1 + i % 3, float(i)) for i in range(100)]
+    rfm = spark.createDataFrame(spark.sparkContext.parallelize(persons, 2).mapPartitions(counted),
+                                "customer_unique_id string, recency_days int, frequency int, monetary double")
+    assert learning.customer_segments(rfm).count() == 100
+    assert reads.value == 100
