@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from emporium.functions import utc_date, whole_days
 from emporium.operators import intermediate, marts, staging
 from emporium.operators.orders import latest_versions, version_rank
+from emporium.schemas import RAW_SCHEMAS
+from emporium.sources.catalog import BUCKET_COLUMN
 
 MERGED_COLUMNS = [
     "order_id", "customer_id", "order_date", "order_status", "order_purchase_ts",
@@ -49,7 +51,10 @@ def measure_versions(chosen: DataFrame, children: OrderChildren) -> DataFrame:
     they are enriched and aggregated, so a small batch reads the children but
     aggregates only its own orders.
     """
-    ids = chosen.select("order_id")
+    orders = staging.stg_orders(chosen)
+    as_sent = orders.toDF(*RAW_SCHEMAS["raw_orders"].names)
+    orders = as_sent.withColumn("_rank", version_rank(as_sent)).toDF(*orders.columns, "_rank")
+    ids = orders.select("order_id")
     items = intermediate.int_order_items_enriched(
         staging.stg_order_items(children.items.join(ids, "order_id", "left_semi")),
         staging.stg_products(children.products),
@@ -58,8 +63,6 @@ def measure_versions(chosen: DataFrame, children: OrderChildren) -> DataFrame:
     )
     payments = staging.stg_order_payments(children.payments.join(ids, "order_id", "left_semi"))
     reviews = staging.stg_order_reviews(children.reviews.join(ids, "order_id", "left_semi"))
-    ranks = chosen.select("order_id", version_rank(chosen).alias("_rank"))
-    orders = staging.stg_orders(chosen).join(ranks, "order_id")
     return (
         orders.join(marts.order_item_totals(items), "order_id", "left")
         .join(marts.order_payment_totals(payments), "order_id", "left")
@@ -82,13 +85,18 @@ def incoming_versions(raw_batch: DataFrame, children: OrderChildren) -> DataFram
 
 
 def keep_higher_version(current: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Per order, the row whose ``_rank`` is highest; of equals the incoming one, whose amounts are newer."""
+    """Per order, the row whose ``_rank`` is highest; of equals the incoming one, whose amounts are newer.
+
+    Rows of a bucketed table are gathered by bucket, which serves both this choice and the writing of the buckets.
+    """
     combined = current.select(*incoming.columns, F.lit(False).alias("_new")).unionByName(
         incoming.withColumn("_new", F.lit(True)))
-    best = combined.groupBy("order_id").agg(
-        F.max(F.struct(F.col("_rank").alias("_r"), "_new", F.struct(*incoming.columns).alias("row"))).alias("_best")
-    )
-    return best.select(*[F.col(f"_best.row.{c}").alias(c) for c in incoming.columns])
+    keys = ["order_id"]
+    if BUCKET_COLUMN in incoming.columns:
+        combined, keys = combined.repartition(BUCKET_COLUMN), [BUCKET_COLUMN, "order_id"]
+    values = [c for c in incoming.columns if c not in (*keys, "_rank")]
+    best = combined.groupBy(*keys).agg(F.max(F.struct("_rank", "_new", *values)).alias("_best"))
+    return best.select(*[c if c in keys else F.col(f"_best.{c}").alias(c) for c in incoming.columns])
 
 
 def merge_batch(target: DataFrame | None, raw_batch: DataFrame, children: OrderChildren) -> DataFrame:

@@ -249,8 +249,8 @@ def key_bucket(keys: list[str], buckets: int) -> Column:
 
 
 def _write_buckets(rows: DataFrame, path: str) -> None:
-    """Write ``rows`` partitioned by bucket, each bucket gathered first; else every task writes a file for every bucket."""
-    rows.repartition(BUCKET_COLUMN).write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)
+    """Write ``rows`` partitioned by bucket. Gather each bucket first; else every task writes a file for every bucket."""
+    rows.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)
 
 
 def _replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
@@ -259,6 +259,7 @@ def _replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> Da
     ``updates`` is read in one place only, because Spark finds a persisted micro-batch just once in a plan.
     """
     both = current.withColumn("_new", F.lit(False)).unionByName(updates.withColumn("_new", F.lit(True)))
+    both = both.repartition(BUCKET_COLUMN)
     replaced = F.max("_new").over(Window.partitionBy(BUCKET_COLUMN, *keys))
     known = reduce(Column.__and__, (F.col(k).isNotNull() for k in keys))
     return both.withColumn("_replaced", replaced & known).where("_new or not _replaced").drop("_new", "_replaced")
@@ -278,7 +279,7 @@ def upsert_bucketed(
     The table is partitioned by a hash bucket of ``keys``. Rows of the
     touched buckets are read (partition pruning), merged with the updates by
     ``resolve(current, updates)`` (default: updates replace rows with equal
-    keys), written to a new folder, and each touched partition is re-pointed
+    keys), which gathers them by ``BUCKET_COLUMN``, written to a new folder, and each touched partition is re-pointed
     there; untouched buckets are neither read nor written. Reapplying the
     same updates leaves the same rows.
     """
@@ -287,7 +288,7 @@ def upsert_bucketed(
     version = new_version(spark, name, root)
     database, _ = _split(name)
     if not spark.catalog.tableExists(_quote(name)):
-        _write_buckets(updates, version)
+        _write_buckets(updates.repartition(BUCKET_COLUMN), version)
         ensure_database(spark, database)
         point_table(spark, name, version)
         spark.sql(f"ALTER TABLE {_quote(name)} RECOVER PARTITIONS")

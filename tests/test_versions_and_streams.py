@@ -12,7 +12,7 @@ from emporium.operators import versions
 from emporium.operators.orders import latest_versions
 from emporium.plans.versions import merge_order_batches, order_children
 from emporium.schemas import RAW_SCHEMAS
-from emporium.sources.catalog import upsert_bucketed
+from emporium.sources.catalog import BUCKET_COLUMN, upsert_bucketed
 from emporium.sources.raw import RawTables
 from emporium.streaming import jobs as streams
 from tests.golden import ROWS, golden_tables
@@ -140,6 +140,27 @@ def test_upsert_writes_one_file_per_bucket_and_reads_its_rows_once(spark):
     assert out.where("id is null").count() == 2
 
 
+def test_merged_rows_are_gathered_by_bucket(spark):
+    rows = spark.range(2000).select(F.col("id").cast("string").alias("order_id"), F.lit(1).alias("_rank"),
+                                    (F.col("id") % 7).cast("int").alias(BUCKET_COLUMN), F.lit("old").alias("status"))
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        merged = versions.keep_higher_version(rows, rows.where("_rank = 1 and order_id < 1000").withColumn("status", F.lit("new")))
+        places = merged.select(BUCKET_COLUMN, F.spark_partition_id().alias("place")).distinct().count()
+    finally:
+        spark.conf.set(setting, before)
+    assert places == 7
+    assert {r[0]: r[1] for r in merged.groupBy("status").count().collect()} == {"old": 1000, "new": 1000}
+
+
+def test_rows_to_merge_shuffle_the_batch_once(spark):
+    raw = golden_tables(spark, {})
+    plan = versions.incoming_versions(raw.orders, order_children(raw))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("max(struct(filled") == 1
+
+
 def test_csv_landing_exactly_once(spark, scratch_dir, sf001):
     items = RawTables.open(spark, sf001).order_items
     landing, sink, ck = (os.path.join(scratch_dir, p) for p in ("landing", "table", "ck"))
