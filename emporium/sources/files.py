@@ -1,8 +1,9 @@
 """File ingestion: CSV with declared or inferred schemas, folders, any format, encodings.
 
 CSV records may hold quoted commas, doubled quotes and CR/LF line breaks, so
-files are parsed with ``multiLine``; such a file cannot be split, so a load
-gets its parallelism from many files and every file lands once as Parquet.
+files are parsed with ``multiLine``. Spark reads such a file in one task; a
+large one is therefore cut into records by :mod:`emporium.sources.records`,
+which many tasks share. Every file lands once as Parquet.
 Parsing is strict (``FAILFAST``) and every file is validated by a full write,
 because ``count()`` alone does not parse the columns.
 """
@@ -20,6 +21,7 @@ from pyspark.sql import types as T
 
 from emporium.schemas import RAW_SCHEMAS
 from emporium.sources.catalog import new_version, point_table, replace_table, stop_writing
+from emporium.sources.records import csv_records, has_large_files
 
 # A NULL is an unquoted empty field; a quoted empty field stays an empty string.
 CSV_OPTIONS = {
@@ -32,16 +34,37 @@ CSV_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
+# For single records, which have no header and end without a line break.
+RECORD_OPTIONS = {**CSV_OPTIONS, "header": "false", "lineSep": "\n"}
 
 
 def read_csv_inferred(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """A CSV with a header row, column types inferred from the data."""
-    return spark.read.options(**{**CSV_OPTIONS, "inferSchema": "true", **options}).csv(path)
+    settings = {**CSV_OPTIONS, **options}
+    if not _read_in_parts(spark, path, options):
+        return spark.read.options(**{"inferSchema": "true", **settings}).csv(path)
+    names = spark.read.options(**settings).csv(path).columns
+    records = csv_records(spark, path, options.get("encoding", "UTF-8"))
+    inferred = spark.read.options(**{**RECORD_OPTIONS, "inferSchema": "true"}).csv(records.rdd.map(lambda row: row[0])).schema
+    return _parse_records(records, [field.dataType for field in inferred], names)
 
 
 def read_csv_declared(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
     """A CSV read by position against ``schema``; the header row is skipped, never loaded."""
-    return spark.read.schema(schema).options(**{**CSV_OPTIONS, "enforceSchema": "true", **options}).csv(path)
+    if not _read_in_parts(spark, path, options):
+        return spark.read.schema(schema).options(**{**CSV_OPTIONS, "enforceSchema": "true", **options}).csv(path)
+    records = csv_records(spark, path, options.get("encoding", "UTF-8"))
+    return _parse_records(records, [field.dataType for field in schema], schema.names)
+
+
+def _read_in_parts(spark: SparkSession, path: str, options: dict[str, str]) -> bool:
+    """Whether many tasks should read a file of ``path``; options other than the encoding are left to Spark's reader."""
+    return options.keys() <= {"encoding"} and has_large_files(spark, path)
+
+
+def _parse_records(records: DataFrame, types: list[T.DataType], names: list[str]) -> DataFrame:
+    schema = ", ".join(f"c{i} {kind.simpleString()}" for i, kind in enumerate(types))
+    return records.select(F.from_csv("record", schema, RECORD_OPTIONS).alias("r")).select("r.*").toDF(*names)
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str = "*.csv") -> list[str]:
@@ -137,7 +160,7 @@ def ingest_folder(
         path, rows = stage_csv(df, table, database, root)
         return LoadedTable(table, path, rows)
 
-    # A multi-line CSV file is read by one task, so files are staged as
+    # All but large CSV files are read by one task each, so files are staged as
     # concurrent Spark jobs to keep every core busy.
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(parallel_files, len(targets)))) as pool:

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import types as T
 
 from emporium.schemas import RAW_SCHEMAS
-from emporium.sources import files
+from emporium.sources import files, records
 from emporium.sources.catalog import append_table, replace_table
 
 TRANSLATION = RAW_SCHEMAS["raw_product_category_translation"]
@@ -36,6 +36,38 @@ def test_declared_schema_skips_header(spark, scratch_dir):
     assert [tuple(r) for r in rows] == [("livros", "books")]
 
 
+@pytest.mark.parametrize("newline", ["\n", "\r\n"])
+@pytest.mark.parametrize("encoding", ["utf-8", "latin-1"])
+def test_large_file_is_read_by_many_tasks(spark, scratch_dir, monkeypatch, newline, encoding):
+    # Made-up notes: line breaks, commas and doubled quotes within quotes, a quote in plain text, one note over many splits.
+    notes = ['"a\r\n""b"", ção\n\n"', 'plain 5" pipe', '"x,y"', '""', "", '"' + 'long, ""\n' * 3000 + '"', '"\n"']
+    lines = [f"{i},{notes[i * i % 7]},2018-01-01T10:00:00.000Z" for i in range(3000)]
+    path = _write(os.path.join(scratch_dir, "t.csv"), newline.join(["n,note,at", *lines, ""]), encoding)
+    charset = {"utf-8": "UTF-8", "latin-1": "ISO-8859-1"}[encoding]
+    schema = T.StructType([T.StructField("n", T.LongType()), T.StructField("note", T.StringType()),
+                           T.StructField("at", T.TimestampType())])
+    whole = [files.read_csv_inferred(spark, path, encoding=charset), files.read_csv_declared(spark, path, schema, encoding=charset)]
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 1000)
+    spark.conf.set(setting, "10000")
+    try:
+        parts = [files.read_csv_inferred(spark, path, encoding=charset), files.read_csv_declared(spark, path, schema, encoding=charset)]
+        for one, many in zip(whole, parts):
+            assert many.rdd.getNumPartitions() > 10
+            assert many.dtypes == one.dtypes
+            assert sorted(many.collect(), key=lambda r: r.n) == sorted(one.collect(), key=lambda r: r.n)
+    finally:
+        spark.conf.set(setting, before)
+
+
+def test_malformed_record_of_a_large_file_fails(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 1)
+    path = _write(os.path.join(scratch_dir, "t.csv"), "a,b\n1,2\n3,4,5\n")
+    with pytest.raises(Exception):
+        files.read_csv_inferred(spark, path).collect()
+
+
 def test_table_names_from_files():
     assert files.table_name_for("/x/shop_order_items_export.csv", "shop_", "_export") == "order_items"
     assert files.table_name_for("/x/extra.csv", "shop_", "_export") == "extra"
