@@ -25,6 +25,10 @@ from pyspark.sql import functions as F
 from emporium.session import warehouse_root
 
 
+# Ids in hexadecimal digits take half the space of the default compression.
+COMPRESSION = "zstd"
+
+
 def layer_database(base: str, layer: str | None) -> str:
     """``base`` for no layer, else ``base_<layer>`` with the layer trimmed."""
     return base if layer is None else f"{base}_{layer.strip()}"
@@ -92,7 +96,7 @@ def replace_table(
     spark = df.sparkSession
     database, _ = _split(name)
     path = new_version(spark, name, root)
-    writer = df.write.mode("errorifexists").format("parquet")
+    writer = df.write.mode("errorifexists").format("parquet").option("compression", COMPRESSION)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     try:
@@ -250,7 +254,7 @@ def key_bucket(keys: list[str], buckets: int) -> Column:
 
 def _write_buckets(rows: DataFrame, path: str) -> None:
     """Write ``rows`` partitioned by bucket. Gather each bucket first; else every task writes a file for every bucket."""
-    rows.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path)
+    rows.write.mode("errorifexists").partitionBy(BUCKET_COLUMN).parquet(path, compression=COMPRESSION)
 
 
 def _replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

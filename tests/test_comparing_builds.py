@@ -1,11 +1,14 @@
 """Differences of two tables with repeated rows equal those of multisets."""
 
 import random
+import uuid
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from emporium.plans import builds
+from emporium.sources.catalog import replace_table
 
 SCHEMA = "change_no int, name string, price decimal(9,2), score double"
 
@@ -44,3 +47,9 @@ def test_equal_and_empty_tables(spark, scratch_dir):
     assert set(builds.compare_tables(rows.limit(0), rows.limit(0), "compared.same", root=scratch_dir).values()) == {0}
     with pytest.raises(ValueError, match="different columns"):
         builds.compare_tables(rows, rows.drop("name"), "compared.same", root=scratch_dir)
+
+
+def test_hexadecimal_ids_take_little_more_than_half_their_length(spark):
+    ids = spark.range(0, 20000, numPartitions=1).select(F.md5(F.col("id").cast("string")).alias("id"))
+    files = replace_table(ids, f"compressed_{uuid.uuid4().hex[:8]}.ids").inputFiles()
+    assert spark.read.format("binaryFile").load(files).agg(F.sum("length")).first()[0] < 20000 * 32 * 0.7
