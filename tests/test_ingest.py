@@ -68,6 +68,17 @@ def test_malformed_record_of_a_large_file_fails(spark, scratch_dir, monkeypatch)
         files.read_csv_inferred(spark, path).collect()
 
 
+def test_tolerant_folder_with_large_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 1)
+    _write(os.path.join(scratch_dir, "good.csv"), 'a,b\n1,"x\ny"\n3,4\n')
+    _write(os.path.join(scratch_dir, "empty.csv"), "")
+    _write(os.path.join(scratch_dir, "bad.csv"), "a,b\n1,2\n3,4,5\n")
+    tables, report = files.read_folder_tolerant(spark, scratch_dir)
+    rows = {r["file_stem"]: (r["status"], r["row_count"]) for r in report.collect()}
+    assert rows == {"good": ("loaded", 2), "empty": ("skipped", None), "bad": ("skipped", None)}
+    assert sorted(map(tuple, tables["good"].collect())) == [(1, "x\ny"), (3, "4")]
+
+
 def test_table_names_from_files():
     assert files.table_name_for("/x/shop_order_items_export.csv", "shop_", "_export") == "order_items"
     assert files.table_name_for("/x/extra.csv", "shop_", "_export") == "extra"
