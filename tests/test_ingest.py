@@ -79,6 +79,22 @@ def test_tolerant_folder_with_large_files(spark, scratch_dir, monkeypatch):
     assert sorted(map(tuple, tables["good"].collect())) == [(1, "x\ny"), (3, "4")]
 
 
+def test_folder_with_large_files(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 1)
+    read = []
+    monkeypatch.setattr(files, "csv_records", lambda *a: read.append(a[1]) or records.csv_records(*a))
+    path = _write(os.path.join(scratch_dir, "raw_product_category_translation.csv"),
+                  'product_category_name,product_category_name_english\n"a,\nb",x\nlivros,books\n')
+    assert files.ingest_folder(spark, scratch_dir, "ingest_large").first()["row_count"] == 2
+    assert [files.file_name(f) for f in read] == [files.file_name(path)]
+    rows = spark.table("ingest_large.raw_product_category_translation").collect()
+    assert sorted(map(tuple, rows)) == [("a,\nb", "x"), ("livros", "books")]
+    _write(path, "product_category_name,product_category_name_english\na,b,c\n")
+    with pytest.raises(Exception):
+        files.ingest_folder(spark, scratch_dir, "ingest_large")
+    assert spark.table("ingest_large.raw_product_category_translation").count() == 2
+
+
 def test_table_names_from_files():
     assert files.table_name_for("/x/shop_order_items_export.csv", "shop_", "_export") == "order_items"
     assert files.table_name_for("/x/extra.csv", "shop_", "_export") == "extra"
