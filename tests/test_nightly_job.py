@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from emporium.plans.warehouse import run_elt
+from emporium.sources import records
 from tests.golden import ROWS, golden_tables
 
 
@@ -36,6 +37,17 @@ def test_clean_run_and_rerun_give_the_same_tables(spark, scratch_dir):
     assert spark.table("nightly_a.raw_orders").count() == len(ROWS["raw_orders"])
 
 
+def test_large_files_give_the_same_tables(spark, scratch_dir, monkeypatch):
+    folder = os.path.join(scratch_dir, "csv")
+    _write_csv_folder(spark, golden_tables(spark), folder)
+    whole = _report(run_elt(spark, folder, "nightly_d", "shop_", "_export"))
+    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 1)
+    assert _report(run_elt(spark, folder, "nightly_e", "shop_", "_export")) == whole
+    for table in ("fct_orders", "fct_order_items", "dim_customers", "dim_products"):
+        one, other = (spark.table(f"nightly_{run}_marts.{table}").collect() for run in "de")
+        assert sorted(map(str, one)) == sorted(map(str, other))
+
+
 def test_failed_check_fails_the_test_step_and_keeps_marts(spark, scratch_dir):
     folder = os.path.join(scratch_dir, "csv")
     tables = golden_tables(spark, {"raw_customers": ROWS["raw_customers"] + [ROWS["raw_customers"][2]]})
