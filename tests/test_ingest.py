@@ -95,6 +95,15 @@ def test_folder_with_large_files(spark, scratch_dir, monkeypatch):
     assert spark.table("ingest_large.raw_product_category_translation").count() == 2
 
 
+def test_large_latin1_file_keeps_its_characters(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(records, "WHOLE_FILE_BYTES", 1)
+    # A made-up review text with accents and a line break, stored as Latin-1 bytes.
+    path = _write(os.path.join(scratch_dir, "l.csv"), 'id,text\nr1," não\r\n""é"" "\n', "latin-1")
+    df, encoding = files.read_csv_any_encoding(spark, path)
+    assert encoding == "latin1"
+    assert [tuple(r) for r in df.collect()] == [("r1", ' não\r\n"é" ')]
+
+
 def test_table_names_from_files():
     assert files.table_name_for("/x/shop_order_items_export.csv", "shop_", "_export") == "order_items"
     assert files.table_name_for("/x/extra.csv", "shop_", "_export") == "extra"
