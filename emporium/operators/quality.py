@@ -72,7 +72,8 @@ DECLARED_CHECKS: tuple[Check, ...] = (
 def failure_count(check: Check, model: DataFrame, parent: DataFrame | None = None) -> DataFrame:
     """One row: the check's identity and its number of failures."""
     if check.kind == "not_null":
-        counted = model.agg(F.count_if(F.col(check.column).isNull()).alias("failures"))
+        # A filter lets Parquet skip row groups without NULLs, which a conditional count would read.
+        counted = check_not_null(model, check.column).agg(F.count(F.lit(1)).alias("failures"))
     elif check.kind == "unique":
         counted = check_unique(model, check.column).agg(F.count(F.lit(1)).alias("failures"))
     elif check.kind == "relationships":

@@ -68,6 +68,16 @@ def test_planted_fault_is_caught(spark, changes, expected):
     assert all(n == 1 for n in failing.values())
 
 
+def test_not_null_check_lets_parquet_skip_rows(spark, scratch_dir):
+    folder = f"{scratch_dir}/numbers"
+    spark.createDataFrame([(1, "a"), (None, "b"), (None, "b"), (1, "c")], "id int, text string").write.parquet(folder)
+    table = spark.read.parquet(folder)
+    for column, failures in (("id", 2), ("text", 0)):
+        counted = quality.failure_count(quality.Check("numbers", column, "not_null"), table)
+        assert f"PushedFilters: [IsNull({column})]" in counted._jdf.queryExecution().executedPlan().toString()
+        assert [tuple(r) for r in counted.collect()] == [("numbers", column, "not_null", failures, failures == 0)]
+
+
 def test_side_effects_of_faults(spark):
     m, _ = _report(spark, {"raw_orders": ROWS["raw_orders"] + [O4]})
     assert m.dim_customers.where("customer_id = 'c2'").first()["total_orders"] == 2
