@@ -58,6 +58,12 @@ VIEW_SQL = {
     "int_customer_orders": (intermediate.INT_CUSTOMER_ORDERS, {"int_orders_enriched": "int_orders_enriched"}),
 }
 
+# Views whose every row becomes exactly one row of a mart, by that mart: counting the mart counts both.
+COUNTED_AS_MART = {
+    "stg_customers": "dim_customers", "stg_sellers": "dim_sellers", "stg_order_payments": "fct_payments",
+    "int_order_items_enriched": "fct_order_items", "int_orders_enriched": "fct_orders",
+}
+
 
 @dataclass
 class Warehouse:
@@ -105,12 +111,13 @@ def build_models(spark: SparkSession, base: str = DEFAULT_BASE, root: str | None
     for model in views:
         publish_view(spark, f"{wh.database(model)}.{model}", wh.view_text(model),
                      comment=MODEL_DESCRIPTIONS.get(model))
-    # One job counts every view; Spark reuses the scans the views share.
+    # One job counts the views that no mart counts.
     counts = reduce(DataFrame.unionByName, [
-        wh.table(m).agg(F.count(F.lit(1)).alias("n")).select(F.lit(m).alias("model"), "n") for m in views
+        wh.table(m).agg(F.count(F.lit(1)).alias("n")).select(F.lit(m).alias("model"), "n")
+        for m in views if m not in COUNTED_AS_MART
     ])
     counted = {r["model"]: r["n"] for r in counts.collect()}
-    report = [(m, wh.database(m), "view", counted[m]) for m in views]
+    report = []
     marts_db = layer_database(base, "marts")
 
     def publish(model: str, df: DataFrame) -> DataFrame:
@@ -118,6 +125,7 @@ def build_models(spark: SparkSession, base: str = DEFAULT_BASE, root: str | None
             df, f"{marts_db}.{model}", root=root, comment=MODEL_DESCRIPTIONS.get(model)
         )
         report.append((model, marts_db, "table", rows))
+        counted[model] = rows
         return written
 
     publish("dim_customers", marts.dim_customers(wh.table("stg_customers"), wh.table("int_customer_orders")))
@@ -129,6 +137,7 @@ def build_models(spark: SparkSession, base: str = DEFAULT_BASE, root: str | None
     publish("fct_orders", marts.fct_orders(
         wh.table("int_orders_enriched"), items, wh.table("stg_order_payments"), wh.table("stg_order_reviews"),
     ))
+    report += [(m, wh.database(m), "view", counted[COUNTED_AS_MART.get(m, m)]) for m in views]
     order = {m: i for i, m in enumerate(STAGING_MODELS + INTERMEDIATE_MODELS + MART_MODELS)}
     report.sort(key=lambda r: order[r[0]])
     return spark.createDataFrame(report, "model_name string, database_name string, materialization string, row_count bigint")

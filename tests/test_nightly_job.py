@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import os
 
-from emporium.plans.warehouse import run_elt
+from emporium.plans.models import ALL_MODELS
+from emporium.plans.warehouse import Warehouse, build_models, reload_tables, run_elt
 from emporium.sources import records
 from tests.golden import ROWS, golden_tables
 
@@ -67,3 +68,21 @@ def test_bad_file_stops_later_steps(spark, scratch_dir):
         bad.write("s3,1,x,SP,extra\n")
     report = _report(run_elt(spark, folder, "nightly_c", "shop_", "_export", retries=0))
     assert report == {"ingest": ("failed", None), "build": ("not_run", None), "test": ("not_run", None)}
+
+
+def test_build_counts_every_model_and_enriches_rows_once(spark, monkeypatch):
+    # Repeated rows and NULL keys, which joins may multiply or drop.
+    again = {name: rows + [rows[0], (None, *rows[0][1:])] for name, rows in ROWS.items()}
+    tables = golden_tables(spark, again)
+    reload_tables({name: tables.table(name) for name in ROWS}, "counted")
+    read, table = [], Warehouse.table
+
+    def recorded(warehouse, name):
+        read.append(name)
+        return table(warehouse, name)
+
+    monkeypatch.setattr(Warehouse, "table", recorded)
+    report = {r["model_name"]: r["row_count"] for r in build_models(spark, "counted").collect()}
+    assert read.count("int_orders_enriched") == read.count("int_order_items_enriched") == 1
+    assert report == {name: table(Warehouse(spark, "counted"), name).count() for name in ALL_MODELS}
+    assert report["int_orders_enriched"] > len(again["raw_orders"])
