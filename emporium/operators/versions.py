fct_orders_incremental_merge: total the child tables once for all batches

Symptom: merging several batches in one call reads, enriches and sums items, payments and reviews again for each of them.
Evidence: each of the three merges has its own scans, shuffles and joins of all six child tables, 131,000 rows a merge.
Fix: for a list of batches, work out the totals of the orders in them once and keep them on disk until the last merge. A single batch, or batches made one by one, are measured on the child tables as they are at that merge, as before.
Effect: at 1 GB of input CPU 990 -> 852 s, shuffle 6.05 -> 4.91 GB, spill 0.00 -> 0.00 GB, read 3.07 -> 2.90 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 927 -> 688 MB; at 6 GB of input CPU 3799 -> 2609 s, shuffle 45.27 -> 30.16 GB, spill 0.00 -> 0.00 GB, read 18.02 -> 17.10 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 946 -> 800 s, shuffle 5.98 -> 4.88 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.90 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 927 -> 688 MB.

@@ -11,6 +11,7 @@ reapplying a batch changes nothing.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +22,11 @@ from emporium.operators.orders import latest_versions, version_rank
 from emporium.schemas import RAW_SCHEMAS
 from emporium.sources.catalog import BUCKET_COLUMN
 
+# What an order's items, payments and reviews add to its row.
+TOTALS = ["total_order_amount", "total_payment_amount", "avg_review_score"]
 MERGED_COLUMNS = [
     "order_id", "customer_id", "order_date", "order_status", "order_purchase_ts",
-    "order_delivered_customer_ts", "days_to_deliver", "days_delivery_vs_estimate",
-    "total_order_amount", "total_payment_amount", "avg_review_score",
+    "order_delivered_customer_ts", "days_to_deliver", "days_delivery_vs_estimate", *TOTALS,
 ]
 
 
@@ -44,17 +46,13 @@ class OrderChildren:
     reviews: DataFrame
 
 
-def measure_versions(chosen: DataFrame, children: OrderChildren) -> DataFrame:
-    """Order fact columns for one current raw row per order, plus its ``_rank``.
+def child_totals(ids: DataFrame, children: OrderChildren) -> list[DataFrame]:
+    """Amounts of items, amounts of payments and mean review scores of the orders in ``ids``, a row per order each.
 
-    Child tables are narrowed to the batch's orders with a semi join before
+    Child tables are narrowed to these orders with a semi join before
     they are enriched and aggregated, so a small batch reads the children but
     aggregates only its own orders.
     """
-    orders = staging.stg_orders(chosen)
-    as_sent = orders.toDF(*RAW_SCHEMAS["raw_orders"].names)
-    orders = as_sent.withColumn("_rank", version_rank(as_sent)).toDF(*orders.columns, "_rank")
-    ids = orders.select("order_id")
     items = intermediate.int_order_items_enriched(
         staging.stg_order_items(children.items.join(ids, "order_id", "left_semi")),
         staging.stg_products(children.products),
@@ -63,25 +61,39 @@ def measure_versions(chosen: DataFrame, children: OrderChildren) -> DataFrame:
     )
     payments = staging.stg_order_payments(children.payments.join(ids, "order_id", "left_semi"))
     reviews = staging.stg_order_reviews(children.reviews.join(ids, "order_id", "left_semi"))
-    return (
-        orders.join(marts.order_item_totals(items), "order_id", "left")
-        .join(marts.order_payment_totals(payments), "order_id", "left")
-        .join(marts.order_review_scores(reviews), "order_id", "left")
-        .select(
-            "order_id", "customer_id", utc_date("order_purchase_ts").alias("order_date"), "order_status",
-            "order_purchase_ts", "order_delivered_customer_ts",
-            whole_days("order_purchase_ts", "order_delivered_customer_ts").alias("days_to_deliver"),
-            whole_days("order_estimated_delivery_ts", "order_delivered_customer_ts").alias(
-                "days_delivery_vs_estimate"
-            ),
-            "total_order_amount", "total_payment_amount", "avg_review_score", "_rank",
-        )
+    return [marts.order_item_totals(items), marts.order_payment_totals(payments), marts.order_review_scores(reviews)]
+
+
+def totals_of_batches(raw_batches: list[DataFrame], children: OrderChildren) -> DataFrame:
+    """One row with all child totals for each order of ``raw_batches`` that has any, for merges that share them."""
+    ids = reduce(DataFrame.unionByName, [staging.stg_orders(batch).select("order_id") for batch in raw_batches])
+    parts = child_totals(ids.distinct(), children)
+    stacked = reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+    return stacked.groupBy("order_id").agg(*[F.max(c).alias(c) for c in TOTALS])
+
+
+def measure_versions(chosen: DataFrame, children: OrderChildren, totals: DataFrame | None = None) -> DataFrame:
+    """Order fact columns for one current raw row per order, plus its ``_rank``.
+
+    ``totals`` are those of :func:`totals_of_batches`, if they are known already.
+    """
+    orders = staging.stg_orders(chosen)
+    as_sent = orders.toDF(*RAW_SCHEMAS["raw_orders"].names)
+    orders = as_sent.withColumn("_rank", version_rank(as_sent)).toDF(*orders.columns, "_rank")
+    for part in child_totals(orders.select("order_id"), children) if totals is None else [totals]:
+        orders = orders.join(part, "order_id", "left")
+    return orders.select(
+        "order_id", "customer_id", utc_date("order_purchase_ts").alias("order_date"), "order_status",
+        "order_purchase_ts", "order_delivered_customer_ts",
+        whole_days("order_purchase_ts", "order_delivered_customer_ts").alias("days_to_deliver"),
+        whole_days("order_estimated_delivery_ts", "order_delivered_customer_ts").alias("days_delivery_vs_estimate"),
+        *TOTALS, "_rank",
     )
 
 
-def incoming_versions(raw_batch: DataFrame, children: OrderChildren) -> DataFrame:
+def incoming_versions(raw_batch: DataFrame, children: OrderChildren, totals: DataFrame | None = None) -> DataFrame:
     """The batch's current version of each order, measured, with its ``_rank``."""
-    return measure_versions(latest_versions(raw_batch), children)
+    return measure_versions(latest_versions(raw_batch), children, totals)
 
 
 def keep_higher_version(current: DataFrame, incoming: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.storagelevel import StorageLevel
 
 from emporium.operators import versions
 from emporium.operators.versions import MERGED_COLUMNS, OrderChildren
@@ -33,13 +34,22 @@ def merge_order_batches(
 
     Each merge rewrites only the order-id hash buckets the batch touches and
     re-points those partitions when written, so a stop between batches loses
-    nothing and rerunning a batch changes nothing.
+    nothing and rerunning a batch changes nothing. The batches of a list share
+    one reading of the child tables; batches that are made one by one, as by a
+    generator, are each measured on the child tables as they are by then.
     """
-    for batch in batches:
-        upsert_bucketed(
-            versions.incoming_versions(batch, children), target, ["order_id"],
-            resolve=versions.keep_higher_version,
-        )
+    totals = None
+    if isinstance(batches, list) and len(batches) > 1:
+        totals = versions.totals_of_batches(batches, children).persist(StorageLevel.DISK_ONLY)
+    try:
+        for batch in batches:
+            upsert_bucketed(
+                versions.incoming_versions(batch, children, totals), target, ["order_id"],
+                resolve=versions.keep_higher_version,
+            )
+    finally:
+        if totals is not None:
+            totals.unpersist()
     return fresh_table(spark, target).select(*MERGED_COLUMNS)
 
 

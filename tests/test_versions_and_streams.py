@@ -46,6 +46,41 @@ def test_merge_is_order_independent_and_idempotent(spark):
     assert o1["order_status"] == "delivered" and o1["days_to_deliver"] == 6
 
 
+def test_listed_batches_read_children_once_with_the_same_result(spark):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(rows):
+        for row in rows:
+            reads.add(1)
+            yield row
+
+    # Repeated orders and child rows, NULL order ids, and an order without child rows.
+    changes = {name: ROWS[name] * 2 for name in ("raw_order_items", "raw_order_payments", "raw_order_reviews")}
+    changes["raw_order_payments"] += [(None, *ROWS["raw_order_payments"][0][1:])]
+    changes["raw_orders"] = ROWS["raw_orders"] + [SHIPPED_O1, (None, *SHIPPED_O1[1:]), ("o9", *SHIPPED_O1[1:])]
+    raw = golden_tables(spark, changes)
+    children, payments = order_children(raw), raw.order_payments
+    children.payments = spark.createDataFrame(payments.rdd.mapPartitions(counted), payments.schema)
+    batches = [raw.orders.where("order_status = 'shipped'"), raw.orders, raw.orders]
+    listed = sorted(map(str, merge_order_batches(spark, batches, "merge_t.listed", children).collect()))
+    assert reads.value == payments.count()
+    one_by_one = merge_order_batches(spark, iter(batches), "merge_t.one_by_one", children)
+    assert listed == sorted(map(str, one_by_one.collect())) and len(listed) == 5
+
+
+def test_batches_made_one_by_one_follow_changed_children(spark):
+    raw = golden_tables(spark)
+    children = order_children(raw)
+
+    def batches():
+        yield raw.orders
+        children.payments = raw.order_payments.where("false")
+        yield raw.orders
+
+    merged = merge_order_batches(spark, batches(), "merge_t.changed", children)
+    assert merged.where("total_payment_amount is not null").count() == 0
+
+
 def test_status_history_periods(spark):
     extract = spark.createDataFrame(ROWS["raw_orders"] + [SHIPPED_O1], RAW_SCHEMAS["raw_orders"])
     history = versions.status_history(versions.merge_status_history(None, extract))
